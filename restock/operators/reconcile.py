@@ -32,7 +32,6 @@ from restock.operators.match import (
     BOTH,
     EXPORT_COLUMNS,
     MISSING,
-    ONE_SIZE,
     OPTION_COLUMNS,
     RECONCILED_COLUMNS,
     SIZED,
@@ -75,7 +74,8 @@ def reconcile_matches(conformed: DataFrame, mode: str = AS_CODED, keep: Sequence
 
 
 def reconcile(
-    long_keys: DataFrame,
+    sized_keys: DataFrame,
+    one_size_keys: DataFrame,
     variants: DataFrame,
     parents: DataFrame,
     mode: str = AS_CODED,
@@ -83,15 +83,16 @@ def reconcile(
 ) -> DataFrame:
     """Reconciled rows, one per SKU (and per ``keep`` key, such as a snapshot).
 
-    ``long_keys`` is the long stock table with SKU keys, ``variants`` the
-    deduplicated catalog and ``parents`` its first variant per parent SKU.
+    ``sized_keys`` and ``one_size_keys`` are the two parts of the long stock
+    table with SKU keys, kept apart so that neither branch re-reads the other's
+    rows; ``variants`` is the deduplicated catalog and ``parents`` its first
+    variant per parent SKU.
     """
     check_mode(mode)
     keep = list(keep)
-    split = branch_split(long_keys).withColumn("qty", parse_quantity("qty_raw"))
     qty_first = [F.col("qty").isNull().desc(), F.col("qty").desc(), F.col("row_ord").desc()]
 
-    sized = split.where(F.col("branch") == F.lit(SIZED))
+    sized = branch_split(sized_keys).withColumn("qty", parse_quantity("qty_raw"))
     if mode == DOCUMENTED:
         sized = sized.where(F.col("sku").isNotNull())
     sized = sized.select(*keep, "sku", "parent_sku", "qty", "row_ord", "size_pos", "branch")
@@ -113,7 +114,7 @@ def reconcile(
         "catalog_row_ord", "size_pos",
     )
 
-    ones = split.where(F.col("branch") == F.lit(ONE_SIZE))
+    ones = branch_split(one_size_keys).withColumn("qty", parse_quantity("qty_raw"))
     if mode == DOCUMENTED:
         ones = ones.where(F.col("wholesaler_sku").isNotNull())
     ones = ones.select(*keep, "wholesaler_sku", "parent_sku", "qty", "row_ord", "size_pos", "branch")

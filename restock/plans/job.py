@@ -88,14 +88,10 @@ def run(
     reconciled = recon.reconciled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         export_obs, missing_obs = Observation("export"), Observation("missing")
-        export = shop_export(reconciled, recon.keep).observe(
-            export_obs, F.count(F.lit(1)).alias("rows")
-        )
-        write_run(export, result.export_table, run_id, order=export_order())
-        missing = missing_report(reconciled, recon.mode, recon.parents, recon.keep).observe(
-            missing_obs, F.count(F.lit(1)).alias("rows")
-        )
-        write_run(missing, result.missing_table, run_id, order=missing_order())
+        export = shop_export(reconciled, recon.keep)
+        write_run(export, result.export_table, run_id, order=export_order(), observation=export_obs)
+        missing = missing_report(reconciled, recon.mode, recon.parents, recon.keep)
+        write_run(missing, result.missing_table, run_id, order=missing_order(), observation=missing_obs)
         if audit:
             counts = {
                 "stock_lines": recon.sheet.count(),

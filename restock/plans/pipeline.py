@@ -35,7 +35,7 @@ from restock.operators.reconcile import (
     reconcile_matches,
     shop_export,
 )
-from restock.operators.reshape import AS_CODED, check_mode, stock_long
+from restock.operators.reshape import AS_CODED, check_mode, one_size_rows, unpivot_sizes
 from restock.sources.layout import StockLayout
 from restock.sources.readers import read_catalog, read_stock
 
@@ -84,9 +84,17 @@ class Reconciliation:
         return Reconciliation(self.sheet, self.layout, self.catalog, mode, self.keep, self.catalog_key)
 
     # Stock side.
+    @cached_property
+    def sized_long(self) -> DataFrame:
+        return unpivot_sizes(self.sheet, self.layout, self.keep)
+
+    @cached_property
+    def one_size_long(self) -> DataFrame:
+        return one_size_rows(self.sheet, self.layout, self.mode, self.keep)
+
     @cached_property
     def long(self) -> DataFrame:
-        return stock_long(self.sheet, self.layout, self.mode, self.keep)
+        return self.sized_long.unionByName(self.one_size_long)
 
     @cached_property
     def long_keys(self) -> DataFrame:
@@ -135,7 +143,14 @@ class Reconciliation:
     # Outputs.
     @cached_property
     def reconciled(self) -> DataFrame:
-        return reconcile(self.long_keys, self.variants, self.parents, self.mode, self.keep)
+        return reconcile(
+            stock_sku_keys(self.sized_long),
+            stock_sku_keys(self.one_size_long),
+            self.variants,
+            self.parents,
+            self.mode,
+            self.keep,
+        )
 
     @cached_property
     def export(self) -> DataFrame:

@@ -226,10 +226,6 @@ SHOP_EXPORT_DOCUMENTED = f"{DOCUMENTED} SELECT {EXPORT} FROM export"
 MISSING_SKU_REPORT_DOCUMENTED = f"{DOCUMENTED} SELECT * FROM missing"
 
 STOCK_SHEET_READ = f"{CODED} SELECT * FROM sheet"
-# Read back from CSV, a blank cell may come back as NULL or ''; both mean blank.
-STOCK_CSV_READ = f"{CODED} SELECT row_ord, " + ", ".join(
-    f"nullif({c}, '') AS {c}" for c in SHEET_COLUMNS[1:]
-) + " FROM sheet"
 CATALOG_READ = f"{CODED} SELECT * FROM catalog"
 STOCK_LAYOUT_CHECK = """
 SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name,
@@ -395,7 +391,7 @@ STATEMENTS: dict[str, str] = {
     "unpivot_sizes": UNPIVOT_SIZES,
     "stock_long": STOCK_LONG,
     "branch_split": BRANCH_SPLIT,
-    "stock_csv_read": STOCK_CSV_READ,
+    "stock_csv_read": STOCK_SHEET_READ,
     "strip_note": STRIP_NOTE,
     "strip_whitespace": STRIP_WHITESPACE,
     "variant_sku": VARIANT_SKU,

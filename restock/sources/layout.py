@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.functions.text import size_label
+from restock.functions.text import ONE_SIZE_LABEL, size_label
 
 ROW_ORD = "row_ord"
 
@@ -95,6 +95,8 @@ def stock_layout(
     labels = tuple(size_label(c) for c in size_cols)
     if len(set(labels)) != len(labels):
         raise LayoutError(f"size columns share a label: {labels}")
+    if ONE_SIZE_LABEL in labels:
+        raise LayoutError(f"a size column may not be labelled {ONE_SIZE_LABEL!r}")
     return StockLayout(header[0], header[1], size_cols, total, labels, row_ord)
 
 

@@ -14,7 +14,9 @@ from restock.functions.text import is_blank
 from restock.sources.layout import ROW_ORD, CATALOG_COLUMNS, StockLayout, check_catalog, stock_layout
 
 # CSV options that keep cell text intact: quoted fields may hold commas,
-# doubled quotes, tabs and line breaks, and outer spaces are data.
+# doubled quotes, tabs and line breaks, and outer spaces are data. An empty
+# field reads as NULL and a quoted empty one ("") as ''; the NUL character
+# stands for "no NULL marker", so no real text is read as NULL.
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
@@ -23,6 +25,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
 }
 

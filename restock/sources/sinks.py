@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RUN_KEY = "run_id"
@@ -39,15 +39,20 @@ def write_run(
     run_id: int,
     fmt: str = "parquet",
     order: Sequence[Column] | None = None,
+    observation: Observation | None = None,
     **options,
 ) -> str:
     """Write ``df`` as run ``run_id`` of ``table``; rows sorted by ``order`` if given.
 
     A sorted write is range-partitioned by Spark, so part files follow the
-    order and no single task holds the whole report.
+    order and no single task holds the whole report. ``observation`` counts
+    the written rows during the write itself; it sits above the sort, so the
+    sort's sampling pass does not count them too.
     """
     target = run_path(table, run_id)
     rows = df.orderBy(*order) if order else df
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     rows.write.mode("overwrite").format(fmt).options(**options).save(target)
     return target
 
@@ -91,14 +96,7 @@ def write_csv_run(
 
 
 def read_csv_run(spark: SparkSession, table: str, run_id: int) -> DataFrame:
-    """A CSV report read back as text, exactly as written."""
-    return (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(run_path(table, run_id))
-    )
+    """A CSV report read back as text, exactly as written: '' and NULL stay apart."""
+    from restock.sources.readers import CSV_READ_OPTIONS
+
+    return spark.read.options(**CSV_READ_OPTIONS).csv(run_path(table, run_id))
