@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.text import is_blank
+from restock.operators.reshape import quoted
 from restock.sources.layout import ROW_ORD, CATALOG_COLUMNS, StockLayout, check_catalog, stock_layout
 
 # CSV options that keep cell text intact: quoted fields may hold commas,
@@ -77,11 +78,15 @@ def stock_sheet(df: DataFrame, layout: StockLayout | None = None, **layout_optio
 
 
 def wholly_blank(layout: StockLayout) -> Column:
-    """True for a line whose every cell after the ordinal is blank."""
-    blank = is_blank(layout.data_columns[0])
-    for c in layout.data_columns[1:]:
-        blank = blank & is_blank(c)
-    return blank
+    """True for a line whose every cell after the ordinal is blank (NULL or '').
+
+    Written as "the longest cell is empty" rather than a conjunction per cell:
+    one predicate keeps the optimizer from deriving a constraint per column,
+    which on wide sheets under DISTINCT and joins costs seconds of planning.
+    """
+    lengths = [F.length(quoted(c)) for c in layout.data_columns]
+    longest = lengths[0] if len(lengths) == 1 else F.greatest(*lengths)
+    return F.coalesce(longest, F.lit(0)) == F.lit(0)
 
 
 def read_stock(
@@ -121,7 +126,10 @@ def snapshot_sheets(snapshots: DataFrame, layout: StockLayout | None = None) ->
     """Every snapshot's whole stock sheet, each line once, keyed by ``snapshot_id``.
 
     Rows belong to the snapshot they name, whenever they arrived; copies that
-    arrived twice count once. Wholly blank lines are dropped as in a sheet.
+    arrived twice count once. A snapshot row is identified by its snapshot id
+    and row ordinal (rows sharing both are copies), so the copies collapse on
+    that key rather than on every column. Wholly blank lines are dropped as in
+    a sheet.
     """
     sheet_cols = [c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS]
     layout = layout or stock_layout(sheet_cols)
@@ -130,5 +138,5 @@ def snapshot_sheets(snapshots: DataFrame, layout: StockLayout | None = None) ->
         F.col("snapshot_id").cast("bigint").alias("snapshot_id"),
         F.col(layout.row_ord).cast("bigint").alias(layout.row_ord),
         *cells,
-    ).distinct()
+    ).dropDuplicates(["snapshot_id", layout.row_ord])
     return lines.where(~wholly_blank(layout))

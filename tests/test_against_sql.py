@@ -37,5 +37,12 @@ def test_query_matches_statement(spark, data_dir, connections, folder, name):
 
 
 def test_every_statement_has_a_query():
-    missing = [n for n in sql.STATEMENTS if not hasattr(queries, n)]
-    assert missing == ["stock_csv_read"]
+    missing = sorted(n for n in sql.STATEMENTS if not hasattr(queries, n))
+    assert missing == ["snapshot_refresh_restart", "stock_csv_read"]
+
+
+def test_stream_audit_matches_statement(spark, data_dir, connections):
+    columns, want = sql_rows(connections["sf0.001"], sql.SNAPSHOT_REFRESH_RESTART)
+    df = queries.snapshot_refresh_audit(spark, str(data_dir / "sf0.001"))
+    assert df.columns == columns
+    assert rows(df.collect()) == want
