@@ -62,8 +62,10 @@ def strip_note(c: Column | str) -> Column:
     """Remove every bracketed note, greedy to the last ')' on the same line.
 
     'JK090 (NEW)' gives 'JK090 ', 'A(x)B(y)-S' gives 'A-S', 'A(x' stays.
+    Text without a '(' is returned as it is, without running the pattern.
     """
-    return F.regexp_replace(_col(c), NOTE, "")
+    c = _col(c)
+    return F.when(F.instr(c, "(") == F.lit(0), c).otherwise(F.regexp_replace(c, NOTE, ""))
 
 
 def normalise_sku(c: Column | str) -> Column:
@@ -79,13 +81,15 @@ def parent_sku(normalised: Column | str) -> Column:
     return F.substring_index(strip_note(normalised), "-", 1)
 
 
-def variant_sku(style: Column | str, label: Column | str) -> Column:
+def variant_sku(style: Column | str, label: Column | str, note_free: Column | str | None = None) -> Column:
     """SKU of a sized stock cell: strip(strip_note(style) + '-' + label).
 
     No case change here. A blank style gives NULL rather than a made-up SKU.
+    ``note_free`` may pass strip_note(style) computed once per line.
     """
     style = _col(style)
-    composed = strip_whitespace(F.concat(strip_note(style), F.lit("-"), _col(label)))
+    stripped = strip_note(style) if note_free is None else _col(note_free)
+    composed = strip_whitespace(F.concat(stripped, F.lit("-"), _col(label)))
     return F.when(is_blank(style), F.lit(None).cast("string")).otherwise(composed)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions.text import ONE_SIZE_LABEL, blank_to, is_blank, variant_sku
+from restock.functions.text import ONE_SIZE_LABEL, blank_to, is_blank, strip_note, variant_sku
 from restock.sources.layout import StockLayout
 
 AS_CODED = "as_coded"
@@ -82,10 +82,11 @@ def unpivot_sizes(sheet: DataFrame, layout: StockLayout, keep: tuple[str, ...] =
     ids = [quoted(k) for k in keep] + [
         quoted(layout.row_ord).alias("row_ord"),
         quoted(layout.style).alias("style_no"),
+        strip_note(quoted(layout.style)).alias("_note_free"),
     ]
     lines = sized_lines(sheet, layout)
     if not layout.sizes:
-        empty = lines.select(*ids).where(F.lit(False))
+        empty = lines.select(*ids[:-1]).where(F.lit(False))
         return empty.select(
             *[quoted(k) for k in keep],
             "row_ord",
@@ -103,7 +104,7 @@ def unpivot_sizes(sheet: DataFrame, layout: StockLayout, keep: tuple[str, ...] =
     ]
     wide = lines.select(*ids, *cells)
     long = wide.unpivot(
-        [quoted(k) for k in keep] + [F.col("row_ord"), F.col("style_no")],
+        [quoted(k) for k in keep] + [F.col("row_ord"), F.col("style_no"), F.col("_note_free")],
         [quoted(label) for label in layout.labels],
         "option1_value",
         "_cell",
@@ -113,7 +114,7 @@ def unpivot_sizes(sheet: DataFrame, layout: StockLayout, keep: tuple[str, ...] =
         "row_ord",
         "option1_value",
         F.col("_cell.qty_raw").alias("qty_raw"),
-        variant_sku(F.col("style_no"), F.col("option1_value")).alias("sku"),
+        variant_sku(F.col("style_no"), F.col("option1_value"), F.col("_note_free")).alias("sku"),
         F.col("_cell.size_pos").alias("size_pos"),
         "style_no",
     )

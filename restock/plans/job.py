@@ -1,8 +1,11 @@
 """The whole reconciliation job: both reports from one plan, plus the run audit.
 
-``run`` reconciles, persists the reconciled rows once, and writes the shop
-export (ordered by quantity, NULLs last, then SKU) and the missing report
-(ordered by parent, then SKU) as the same run. Its audit counts every stage
+``run`` reconciles, writes the reconciled rows once as the run's own table,
+and derives from that table the shop export (ordered by quantity, NULLs last,
+then SKU) and the missing report (ordered by parent, then SKU) of the same
+run. Reading the written table instead of a cached plan cuts the lineage: the
+missing report's self-join and any lost executor read the table rather than
+recomputing the reconciliation. Its audit counts every stage
 over the full data and records the run with its start and end time; a replay
 with the same run id rewrites that run's rows instead of adding new ones.
 """
@@ -13,7 +16,6 @@ import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,10 @@ class RunResult:
     def audit_table(self) -> str:
         return f"{self.out}/audit"
 
+    @property
+    def reconciled_table(self) -> str:
+        return f"{self.out}/reconciled"
+
     def export(self, spark: SparkSession) -> DataFrame:
         return read_run(spark, self.export_table, self.run_id)
 
@@ -85,32 +91,31 @@ def run(
     started = datetime.now(timezone.utc)
     result = RunResult(run_id, out.rstrip("/"))
 
-    reconciled = recon.reconciled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        export_obs, missing_obs = Observation("export"), Observation("missing")
-        export = shop_export(reconciled, recon.keep)
-        write_run(export, result.export_table, run_id, order=export_order(), observation=export_obs)
-        missing = missing_report(reconciled, recon.mode, recon.parents, recon.keep)
-        write_run(missing, result.missing_table, run_id, order=missing_order(), observation=missing_obs)
-        if audit:
-            counts = {
-                "stock_lines": recon.sheet.count(),
-                "catalog_rows": recon.catalog.count(),
-                "long_rows": recon.long.count(),
-                "variants": recon.variants.count(),
-                "parents": recon.parents.count(),
-                "joined": match_row_count(recon).first()["rows"],
-                "reconciled": reconciled.count(),
-                "export": export_obs.get["rows"],
-                "missing": missing_obs.get["rows"],
-            }
-            ended = datetime.now(timezone.utc)
-            rows = [(run_id, stage, int(counts[stage]), started, ended) for stage in AUDIT_STAGES]
-            audit_rows = spark.createDataFrame(
-                rows, "run_id bigint, stage string, rows bigint, started_at timestamp, ended_at timestamp"
-            )
-            write_run(audit_rows.drop("run_id"), result.audit_table, run_id)
-    finally:
-        reconciled.unpersist()
+    reconciled_obs = Observation("reconciled")
+    write_run(recon.reconciled, result.reconciled_table, run_id, observation=reconciled_obs)
+    reconciled = read_run(spark, result.reconciled_table, run_id)
+    export_obs, missing_obs = Observation("export"), Observation("missing")
+    export = shop_export(reconciled, recon.keep)
+    write_run(export, result.export_table, run_id, order=export_order(), observation=export_obs)
+    missing = missing_report(reconciled, recon.mode, recon.parents, recon.keep)
+    write_run(missing, result.missing_table, run_id, order=missing_order(), observation=missing_obs)
+    if audit:
+        counts = {
+            "stock_lines": recon.sheet.count(),
+            "catalog_rows": recon.catalog.count(),
+            "long_rows": recon.long.count(),
+            "variants": recon.variants.count(),
+            "parents": recon.parents.count(),
+            "joined": match_row_count(recon).first()["rows"],
+            "reconciled": reconciled_obs.get["rows"],
+            "export": export_obs.get["rows"],
+            "missing": missing_obs.get["rows"],
+        }
+        ended = datetime.now(timezone.utc)
+        rows = [(run_id, stage, int(counts[stage]), started, ended) for stage in AUDIT_STAGES]
+        audit_rows = spark.createDataFrame(
+            rows, "run_id bigint, stage string, rows bigint, started_at timestamp, ended_at timestamp"
+        )
+        write_run(audit_rows.drop("run_id"), result.audit_table, run_id)
     return result
 

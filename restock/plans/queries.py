@@ -40,6 +40,7 @@ from restock.plans.snapshots import (
     latest_snapshot_lines as newest_lines,
     missing_changes,
     snapshot_reconciliation,
+    written_reconciled,
 )
 from restock.plans.workspace import fresh_path
 from restock.sources.layout import catalog_layout_frame, stock_layout, stock_layout_frame
@@ -373,18 +374,22 @@ def multi_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     return recon.export
 
 
-def export_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows added, removed or changed from each snapshot to the next."""
+def _backfill(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     snapshots = _snapshots(spark, folder)
     recon = snapshot_reconciliation(snapshots, catalog_read(spark, folder))
-    return export_changes(recon, snapshots)
+    return written_reconciled(recon, fresh_path(spark, "backfill")), snapshots
+
+
+def export_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows added, removed or changed from each snapshot to the next."""
+    reconciled, snapshots = _backfill(spark, folder)
+    return export_changes(reconciled, snapshots)
 
 
 def missing_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Missing SKUs added, resolved or changed from each snapshot to the next."""
-    snapshots = _snapshots(spark, folder)
-    recon = snapshot_reconciliation(snapshots, catalog_read(spark, folder))
-    return missing_changes(recon, snapshots)
+    reconciled, snapshots = _backfill(spark, folder)
+    return missing_changes(reconciled, snapshots)
 
 
 def snapshot_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:

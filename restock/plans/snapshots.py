@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.operators.match import EXPORT_COLUMNS
-from restock.operators.reconcile import MISSING_COLUMNS
+from restock.operators.reconcile import missing_report, shop_export
 from restock.operators.reshape import AS_CODED
 from restock.plans.pipeline import Reconciliation
 from restock.sources.layout import stock_layout
@@ -88,19 +88,34 @@ def changes_between_snapshots(
     return both.withColumn("change", change).where(F.col("change").isNotNull())
 
 
-def export_changes(recon: Reconciliation, snapshots: DataFrame) -> DataFrame:
+def written_reconciled(recon: Reconciliation, table: str) -> DataFrame:
+    """Write the reconciled rows of every snapshot to ``table`` once and read them back.
+
+    Change sets compare each snapshot with its predecessor, so every
+    snapshot's rows are read twice; reading a written table keeps the
+    reconciliation itself to one pass.
+    """
+    spark = recon.sheet.sparkSession
+    recon.reconciled.write.mode("overwrite").partitionBy(SNAPSHOT).parquet(table)
+    back = spark.read.parquet(table)
+    return back.select(F.col(SNAPSHOT).cast("bigint").alias(SNAPSHOT), *[c for c in back.columns if c != SNAPSHOT])
+
+
+def export_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Upserts for the shop: export SKUs added, removed or changed per snapshot."""
     compared = [c for c in EXPORT_COLUMNS if c != "sku"]
-    diff = changes_between_snapshots(recon.export, previous_snapshots(snapshots), "sku", compared)
+    export = shop_export(reconciled, (SNAPSHOT,))
+    diff = changes_between_snapshots(export, previous_snapshots(snapshots), "sku", compared)
     return diff.select(
         SNAPSHOT, "sku", "change", F.col("old_qty"), F.col("new_qty")
     )
 
 
-def missing_changes(recon: Reconciliation, snapshots: DataFrame) -> DataFrame:
+def missing_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Missing SKUs newly missing, resolved or changed per snapshot."""
+    missing = missing_report(reconciled, keep=(SNAPSHOT,))
     diff = changes_between_snapshots(
-        recon.missing, previous_snapshots(snapshots), "sku", ["qty", "missing_type"]
+        missing, previous_snapshots(snapshots), "sku", ["qty", "missing_type"]
     )
     return diff.select(
         SNAPSHOT, "sku", "change", "old_qty", "new_qty",
@@ -130,7 +145,3 @@ def arrival_audit(snapshots: DataFrame) -> DataFrame:
     return totals.join(counted, SNAPSHOT).select(
         SNAPSHOT, "taken_at", "rows", "distinct_rows", "late_rows", "complete_at"
     )
-
-
-def snapshot_outputs_columns() -> tuple[tuple[str, ...], tuple[str, ...]]:
-    return (SNAPSHOT, *EXPORT_COLUMNS), (SNAPSHOT, *MISSING_COLUMNS)
