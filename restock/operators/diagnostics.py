@@ -132,3 +132,33 @@ def catalog_only_variants(variants: DataFrame, export: DataFrame) -> DataFrame:
     return variants.join(export.select("sku"), "sku", "left_anti").select(
         "row_ord", "handle", "option1_value", "sku", "parent_sku"
     )
+
+
+def stock_total_mismatches(sheet: DataFrame, layout: StockLayout) -> DataFrame:
+    """Stock lines whose typed total disagrees with their cells.
+
+    A blank cell counts as 0. ``reason`` is 'total_unparsable' when the total
+    is not a plain number, 'cell_unparsable' when a quantity cell is not, and
+    'differs' when both parse and the total is not the cells' sum.
+    """
+    if layout.total is None:
+        raise ValueError("the stock layout has no total column")
+    parsed = [parse_quantity(F.coalesce(F.nullif(quoted(c), F.lit("")), F.lit("0"))) for c in layout.cells]
+    any_null = parsed[0].isNull()
+    for p in parsed[1:]:
+        any_null = any_null | p.isNull()
+    cells_sum = sum(parsed[1:], parsed[0])
+    total = parse_quantity(quoted(layout.total))
+    lines = sheet.select(
+        F.col(layout.row_ord).alias("row_ord"),
+        quoted(layout.style).alias("style_no"),
+        quoted(layout.total).alias("total_raw"),
+        total.alias("total"),
+        F.when(~any_null, cells_sum).alias("cells_sum"),
+    )
+    reason = (
+        F.when(F.col("total").isNull(), "total_unparsable")
+        .when(F.col("cells_sum").isNull(), "cell_unparsable")
+        .when(F.abs(F.col("total") - F.col("cells_sum")) > F.lit(1e-9), "differs")
+    )
+    return lines.withColumn("reason", reason).where(F.col("reason").isNotNull())

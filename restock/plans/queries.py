@@ -45,7 +45,14 @@ from restock.plans.snapshots import (
 from restock.plans.workspace import fresh_path
 from restock.sources.layout import catalog_layout_frame, stock_layout, stock_layout_frame
 from restock.sources.readers import load, read_catalog, read_stock, with_row_ord
-from restock.sources.sinks import quantity_text, read_csv_run, read_run, write_csv_run, write_run
+from restock.sources.sinks import (
+    SHOP_IMPORT_HEADERS,
+    quantity_text,
+    read_csv_run,
+    read_run,
+    write_csv_run,
+    write_run,
+)
 from restock.streaming.refresh import current_snapshot, snapshot_audit, start_refresh
 
 
@@ -304,8 +311,25 @@ def missing_sheet_write(spark: SparkSession, folder: str, qty_header: str = "qty
     return back.select("parent_sku", "wholesaler_sku", F.col(qty_header).alias("qty"), "SKU", "missing_type")
 
 
+def shop_export_sheet_write(spark: SparkSession, folder: str, qty_header: str = "qty") -> DataFrame:
+    """Write the export as the shop's headed import CSV; return it read back as text."""
+    export = _recon(spark, folder).export
+    text_rows = export.select(
+        *[c if c != "qty" else quantity_text("qty").alias("qty") for c in export.columns]
+    )
+    table = fresh_path(spark, "export-csv")
+    write_csv_run(text_rows, table, 0, export_sort(), {**SHOP_IMPORT_HEADERS, "qty": qty_header})
+    return read_csv_run(spark, table, 0)
+
+
 # Audits of the inputs and the matching.
 
+def stock_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock lines whose typed total is unparsable or differs from the sum of their cells."""
+    sheet, layout = read_stock(spark, _path(folder, "stock_sheet"))
+    return diagnostics.stock_total_mismatches(sheet, layout)
+
+
 def largest_quantity_per_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant SKU, the largest quantity of the sized lines mapping to it."""
     return diagnostics.largest_quantity_per_sku(_recon(spark, folder).split)

@@ -283,6 +283,21 @@ MISSING_SHEET_WRITE = f"""{CODED} SELECT parent_sku, wholesaler_sku,
   CASE WHEN qty = floor(qty) THEN CAST(CAST(qty AS BIGINT) AS VARCHAR) ELSE CAST(qty AS VARCHAR) END AS qty,
   sku AS "SKU", missing_type FROM missing"""
 
+SHOP_EXPORT_SHEET_WRITE = f"""{CODED} SELECT handle AS "Handle", sku AS "SKU",
+  option1_name AS "Option1 Name", option1_value AS "Option1 Value",
+  option2_name AS "Option2 Name", option2_value AS "Option2 Value",
+  option3_name AS "Option3 Name", option3_value AS "Option3 Value",
+  CASE WHEN qty = floor(qty) THEN CAST(CAST(qty AS BIGINT) AS VARCHAR) ELSE CAST(qty AS VARCHAR) END AS qty,
+  parent_sku, wholesaler_sku FROM export"""
+STOCK_TOTAL_MISMATCHES = f"""{CODED},
+lines AS (
+  SELECT row_ord, style_no, total AS total_raw, {parse('total')} AS total,
+         CASE WHEN """ + " OR ".join(f"{parse(f'coalesce(nullif({c}, \'\'), \'0\')')} IS NULL" for c in ("size_f", *SIZE_COLUMNS)) + """ THEN NULL
+              ELSE """ + " + ".join(parse(f"coalesce(nullif({c}, ''), '0')") for c in ("size_f", *SIZE_COLUMNS)) + f""" END AS cells_sum
+  FROM sheet)
+SELECT *, CASE WHEN total IS NULL THEN 'total_unparsable' WHEN cells_sum IS NULL THEN 'cell_unparsable'
+               ELSE 'differs' END AS reason
+FROM lines WHERE total IS NULL OR cells_sum IS NULL OR abs(total - cells_sum) > 1e-9"""
 LARGEST_QUANTITY_PER_SKU = f"""{CODED},
 ranked AS (
   SELECT sku, parent_sku, {parse('qty_raw')} AS qty, row_ord,
@@ -380,6 +395,8 @@ STATEMENTS: dict[str, str] = {
     "shop_export_documented": SHOP_EXPORT_DOCUMENTED,
     "missing_sku_report_documented": MISSING_SKU_REPORT_DOCUMENTED,
     "missing_sheet_write": MISSING_SHEET_WRITE,
+    "shop_export_sheet_write": SHOP_EXPORT_SHEET_WRITE,
+    "stock_total_mismatches": STOCK_TOTAL_MISMATCHES,
     "stock_sheet_read": STOCK_SHEET_READ,
     "catalog_read": CATALOG_READ,
     "stock_layout_check": STOCK_LAYOUT_CHECK,

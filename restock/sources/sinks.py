@@ -16,6 +16,21 @@ from pyspark.sql import functions as F
 
 RUN_KEY = "run_id"
 
+# Headers of the shop's import sheet, in column order, for the export's
+# columns; the quantity column's heading (a stock location) is a parameter.
+SHOP_IMPORT_HEADERS = {
+    "handle": "Handle",
+    "sku": "SKU",
+    "option1_name": "Option1 Name",
+    "option1_value": "Option1 Value",
+    "option2_name": "Option2 Name",
+    "option2_value": "Option2 Value",
+    "option3_name": "Option3 Name",
+    "option3_value": "Option3 Value",
+    "parent_sku": "parent_sku",
+    "wholesaler_sku": "wholesaler_sku",
+}
+
 # CSV options that keep text as it is: outer spaces stay, quotes are doubled
 # inside quoted fields, NULL is an empty field and '' an empty quoted one.
 CSV_WRITE_OPTIONS = {
