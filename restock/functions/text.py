@@ -94,9 +94,12 @@ def variant_sku(style: Column | str, label: Column | str, note_free: Column | st
 
 
 def parse_quantity(c: Column | str) -> Column:
-    """Decimal value of a plain number, NULL for any other text or NULL."""
+    """Decimal value of a plain number, NULL for any other text or NULL.
+
+    The text '0', which every blank cell becomes, skips the pattern.
+    """
     c = _col(c)
-    return F.when(
+    return F.when(c == F.lit("0"), F.lit(0.0)).when(
         c.rlike(PLAIN_NUMBER),
         F.btrim(c, F.lit(ASCII_WHITESPACE)).try_cast("double"),
     )
