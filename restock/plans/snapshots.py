@@ -19,17 +19,25 @@ from restock.operators.reconcile import missing_report, shop_export
 from restock.operators.reshape import AS_CODED
 from restock.plans.pipeline import Reconciliation
 from restock.sources.layout import stock_layout
-from restock.sources.readers import SNAPSHOT_COLUMNS, snapshot_sheets
+from restock.sources.readers import SNAPSHOT_COLUMNS, snapshot_sheets, spread
 
 SNAPSHOT = "snapshot_id"
 
 
 def snapshot_reconciliation(
-    snapshots: DataFrame, catalog: DataFrame, mode: str = AS_CODED
+    snapshots: DataFrame, catalog: DataFrame, mode: str = AS_CODED, drop_copies: bool = False
 ) -> Reconciliation:
-    """One reconciliation per snapshot, all in one plan keyed by ``snapshot_id``."""
+    """One reconciliation per snapshot, all in one plan keyed by ``snapshot_id``.
+
+    A line that arrived twice is two identical rows with the same snapshot id
+    and row ordinal: every candidate it yields has an identical twin, so the
+    reconciled rows, the export and the missing report are the same with or
+    without the copy. The copies are therefore not collapsed (which would cost
+    a shuffle of every snapshot row) unless ``drop_copies`` asks for it, as
+    row-level stages such as ``long`` or ``matches`` need.
+    """
     layout = stock_layout([c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS])
-    sheets = snapshot_sheets(snapshots, layout)
+    sheets = snapshot_sheets(spread(snapshots), layout, drop_copies)
     return Reconciliation(sheets, layout, catalog, mode, keep=(SNAPSHOT,))
 
 

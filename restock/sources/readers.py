@@ -43,6 +43,21 @@ def load(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> D
     return spark.read.options(**options).format(fmt).load(source)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small file, or one stored as a single row group, scans as a single task,
+    and the stock unpivot multiplies its rows by the number of sizes inside
+    that task. Such an input is redistributed round-robin first. A large input
+    already has more splits than cores and is returned as it is, so no extra
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_row_ord(df: DataFrame, row_ord: str = ROW_ORD) -> DataFrame:
     """Keep the source's row order as a whole number ``row_ord``.
 
@@ -97,7 +112,7 @@ def read_stock(
     layout_options = {k: options.pop(k) for k in layout_keys if k in options}
     raw = with_row_ord(load(spark, source, fmt, **options))
     layout = stock_layout(raw.columns, **layout_options)
-    return stock_sheet(raw, layout), layout
+    return stock_sheet(spread(raw), layout), layout
 
 
 def catalog_table(df: DataFrame) -> DataFrame:
@@ -122,14 +137,17 @@ def read_catalog(spark: SparkSession, source: str, fmt: str = "parquet", **optio
     return catalog_table(with_row_ord(load(spark, source, fmt, **options)))
 
 
-def snapshot_sheets(snapshots: DataFrame, layout: StockLayout | None = None) -> DataFrame:
+def snapshot_sheets(
+    snapshots: DataFrame, layout: StockLayout | None = None, drop_copies: bool = True
+) -> DataFrame:
     """Every snapshot's whole stock sheet, each line once, keyed by ``snapshot_id``.
 
     Rows belong to the snapshot they name, whenever they arrived; copies that
     arrived twice count once. A snapshot row is identified by its snapshot id
     and row ordinal (rows sharing both are copies), so the copies collapse on
     that key rather than on every column. Wholly blank lines are dropped as in
-    a sheet.
+    a sheet. ``drop_copies=False`` keeps copies, for consumers whose result
+    copies cannot change.
     """
     sheet_cols = [c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS]
     layout = layout or stock_layout(sheet_cols)
@@ -138,5 +156,7 @@ def snapshot_sheets(snapshots: DataFrame, layout: StockLayout | None = None) ->
         F.col("snapshot_id").cast("bigint").alias("snapshot_id"),
         F.col(layout.row_ord).cast("bigint").alias(layout.row_ord),
         *cells,
-    ).dropDuplicates(["snapshot_id", layout.row_ord])
+    )
+    if drop_copies:
+        lines = lines.dropDuplicates(["snapshot_id", layout.row_ord])
     return lines.where(~wholly_blank(layout))

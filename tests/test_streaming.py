@@ -70,3 +70,15 @@ def test_snapshot_result_equals_batch_result(spark):
     batch = reconciliation(spark).export
     assert per_snapshot.exceptAll(batch).count() == 0 and batch.exceptAll(per_snapshot).count() == 0
     assert len(CATALOG) == 11
+
+
+def test_copies_of_a_line_change_no_snapshot_output(spark):
+    from restock.plans.snapshots import snapshot_reconciliation
+
+    rows = _snapshot_rows(1, STOCK) + _snapshot_rows(2, STOCK[:6])
+    copies = rows + rows[::3] + rows[1::5]
+    catalog = catalog_table(catalog_frame(spark))
+    once = snapshot_reconciliation(spark.createDataFrame(rows, SCHEMA), catalog, drop_copies=True)
+    twice = snapshot_reconciliation(spark.createDataFrame(copies, SCHEMA), catalog)
+    for a, b in ((once.reconciled, twice.reconciled), (once.export, twice.export), (once.missing, twice.missing)):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
