@@ -34,12 +34,23 @@ CSV_READ_OPTIONS = {
 SNAPSHOT_COLUMNS = ("snapshot_id", "taken_at", "received_at")
 
 
+def header_name(name: str) -> str:
+    """A sheet heading as a column name: 'STYLE NO' is style_no, 'Option1 Name' option1_name."""
+    return "_".join(name.strip().lower().split())
+
+
 def load(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Load a table by path, or by name with ``fmt='table'``."""
+    """Load a table by path, or by name with ``fmt='table'``.
+
+    A CSV file's headings are turned into column names by ``header_name``, so
+    sheets exported with their original headings read as they are. Size
+    headings keep their text apart from case, which size labels ignore.
+    """
     if fmt == "table":
         return spark.read.table(source)
     if fmt == "csv":
-        return spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(source)
+        df = spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(source)
+        return df.toDF(*[header_name(c) for c in df.columns])
     return spark.read.options(**options).format(fmt).load(source)
 
 
