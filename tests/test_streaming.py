@@ -82,3 +82,32 @@ def test_copies_of_a_line_change_no_snapshot_output(spark):
     twice = snapshot_reconciliation(spark.createDataFrame(copies, SCHEMA), catalog)
     for a, b in ((once.reconciled, twice.reconciled), (once.export, twice.export), (once.missing, twice.missing)):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sheet_file_stream_runs_each_file_once(spark, tmp_path):
+    from golden import EXPORT, export_set
+    from restock.plans.job import RunResult
+    from restock.sources.sinks import latest_run
+    from restock.streaming.sheets import start_sheet_refresh
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    base = fresh_path(spark, "sheet-stream")
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    catalog = catalog_table(catalog_frame(spark))
+
+    def sheet(name, header, rows):
+        lines = [",".join(header)] + [",".join("" if v is None else v for v in r) for r in rows]
+        (drop / name).write_text("\n".join(lines) + "\n")
+
+    # Made-up stock takes: the first sheet has only sizes S and M.
+    sheet("take1.csv", ["row_ord", "STYLE NO", "SIZE F", "S", "M", "TOTAL"], [("1", "CA013", None, "1", "1", "2")])
+    start_sheet_refresh(spark, str(drop), catalog, out, checkpoint).awaitTermination()
+    header = ["row_ord", "STYLE NO", "SIZE F", "S", "M", "L", "TOTAL"]
+    sheet("take2.csv", header, [(str(i), *r) for i, r in enumerate(STOCK, start=1)])
+    start_sheet_refresh(spark, str(drop), catalog, out, checkpoint).awaitTermination()
+    start_sheet_refresh(spark, str(drop), catalog, out, checkpoint).awaitTermination()
+
+    runs = spark.read.parquet(RunResult(0, out).audit_table).select("run_id").distinct().count()
+    assert runs == 2
+    assert export_set(latest_run(spark, RunResult(0, out).export_table)) == EXPORT
