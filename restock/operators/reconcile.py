@@ -168,30 +168,33 @@ def missing_order() -> list[Column]:
 
 
 def with_missing_type(
-    reconciled: DataFrame,
+    rows: DataFrame,
     mode: str = AS_CODED,
     parents: DataFrame | None = None,
     keep: Sequence[str] = (),
+    reconciled: DataFrame | None = None,
 ) -> DataFrame:
-    """Add missing_type: 'SIZE' when the parent is known, 'SKU' when it is not.
+    """Add missing_type to ``rows``: 'SIZE' when the parent is known, 'SKU' when not.
 
-    As coded, a parent is known when some reconciled row of it carries a
-    handle, that is, matched the catalog. Documented, when the catalog has a
-    first variant for it. Either way the known parents are a distinct key set
-    joined back, so a parent with a huge number of rows is never gathered into
-    one window.
+    As coded, a parent is known when some reconciled row of it (of
+    ``reconciled``, all of ``rows`` by default) carries a handle, that is,
+    matched the catalog. Documented, when the catalog has a first variant for
+    it. Either way the known parents are a distinct key set joined back, so a
+    parent with a huge number of rows is never gathered into one window.
     """
     check_mode(mode)
     keep = list(keep)
     if mode == AS_CODED:
-        known = reconciled.where(F.col("handle").isNotNull()).select(*keep, "parent_sku").distinct()
+        source = rows if reconciled is None else reconciled
+        known = source.where(F.col("handle").isNotNull()).select(*keep, "parent_sku").distinct()
+        key = [*keep, "parent_sku"]
     else:
         if parents is None:
             raise ValueError("documented missing types need the catalog's first variants")
         known = parents.select("parent_sku").distinct()
-    known = known.withColumn("_known", F.lit(True))
+        key = ["parent_sku"]
     return (
-        reconciled.join(known, [*(keep if mode == AS_CODED else []), "parent_sku"], "left")
+        rows.join(known.withColumn("_known", F.lit(True)), key, "left")
         .withColumn("missing_type", F.when(F.col("_known"), "SIZE").otherwise("SKU"))
         .drop("_known")
     )
@@ -206,40 +209,20 @@ def missing_report(
     """In-stock SKUs that the catalog lacks, typed as unknown product or missing size.
 
     As coded, rows without a SKU (unknown one-size items) are dropped;
-    documented, they are reported under their wholesaler SKU.
+    documented, they are reported under their wholesaler SKU. The types are
+    decided over every reconciled row, but only the report's rows are joined.
     """
     check_mode(mode)
-    rows = source_sku_fallback(reconciled)
+    filled = source_sku_fallback(reconciled)
     if mode == AS_CODED:
-        # Types depend on every reconciled row; only the report's rows get joined.
-        known_from = rows
-        rows = rows.where(
-            F.col("sku").isNotNull() & (F.col("source_data") == F.lit(MISSING)) & (F.col("qty") > 0)
-        )
-        typed = _typed_from(rows, known_from, keep)
+        identified = F.col("sku").isNotNull()
     else:
-        rows = rows.where(
-            (F.col("sku").isNotNull() | F.col("wholesaler_sku").isNotNull())
-            & (F.col("source_data") == F.lit(MISSING))
-            & (F.col("qty") > 0)
-        )
-        typed = with_missing_type(rows, DOCUMENTED, parents, keep)
-    return typed.select(*keep, *MISSING_COLUMNS)
-
-
-def _typed_from(rows: DataFrame, reconciled: DataFrame, keep: Sequence[str]) -> DataFrame:
-    keep = list(keep)
-    known = (
-        reconciled.where(F.col("handle").isNotNull())
-        .select(*keep, "parent_sku")
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    return (
-        rows.join(known, [*keep, "parent_sku"], "left")
-        .withColumn("missing_type", F.when(F.col("_known"), "SIZE").otherwise("SKU"))
-        .drop("_known")
+        identified = F.col("sku").isNotNull() | F.col("wholesaler_sku").isNotNull()
+    rows = filled.where(
+        identified & (F.col("source_data") == F.lit(MISSING)) & (F.col("qty") > 0)
     )
+    typed = with_missing_type(rows, mode, parents, keep, reconciled=filled)
+    return typed.select(*keep, *MISSING_COLUMNS)
 
 
 def handle_fill(reconciled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
