@@ -4,10 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from golden import CATALOG, STOCK, catalog_frame, reconciliation
+from golden import CATALOG, EXPORT, MISSING, STOCK, catalog_frame, export_set, missing_set, reconciliation
 from restock.plans.workspace import fresh_path
 from restock.sources.readers import catalog_table
-from restock.streaming.refresh import current_snapshot, snapshot_audit, start_refresh
+from restock.streaming.refresh import current_snapshot, snapshot_audit, snapshot_outputs, start_refresh
 
 SCHEMA = (
     "snapshot_id bigint, taken_at timestamp, received_at timestamp, row_ord bigint, "
@@ -53,11 +53,11 @@ def test_refresh_with_late_rows_and_restarts(spark):
     assert audit == {1: (11, 7, 4), 2: (11, 7, 4)}
     export = {(r.sku, r.qty) for r in current_snapshot(spark, out, "export").collect()}
     assert ("CA013-S", 9.0) in export
-    # The late row of snapshot 1 rewrote snapshot 1 only.
-    first = spark.read.parquet(f"{out}/export").where(F.col("snapshot_id") == 1)
-    assert {(r.sku, r.qty) for r in first.collect()} >= {("CA013-S", 5.0)}
-    missing_1 = spark.read.parquet(f"{out}/missing").where(F.col("snapshot_id") == 1)
-    assert "ZZ900-S" in {r.sku for r in missing_1.collect()}
+    # The late row of snapshot 1 refreshed snapshot 1 only.
+    first = snapshot_outputs(spark, out, "export").where(F.col("snapshot_id") == 1)
+    assert export_set(first) == EXPORT
+    missing_1 = snapshot_outputs(spark, out, "missing").where(F.col("snapshot_id") == 1)
+    assert missing_set(missing_1) == MISSING
 
 
 def test_snapshot_result_equals_batch_result(spark):
@@ -85,7 +85,6 @@ def test_copies_of_a_line_change_no_snapshot_output(spark):
 
 
 def test_sheet_file_stream_runs_each_file_once(spark, tmp_path):
-    from golden import EXPORT, export_set
     from restock.plans.job import RunResult
     from restock.sources.sinks import latest_run
     from restock.streaming.sheets import start_sheet_refresh
@@ -111,3 +110,21 @@ def test_sheet_file_stream_runs_each_file_once(spark, tmp_path):
     runs = spark.read.parquet(RunResult(0, out).audit_table).select("run_id").distinct().count()
     assert runs == 2
     assert export_set(latest_run(spark, RunResult(0, out).export_table)) == EXPORT
+
+
+def test_late_row_that_empties_a_report(spark):
+    base = fresh_path(spark, "stream-empty")
+    source, out, checkpoint = f"{base}/source", f"{base}/out", f"{base}/checkpoint"
+    catalog = catalog_table(catalog_frame(spark))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Made-up snapshot: one unknown style in stock, then a late line for it
+    # whose unparsable quantity wins and drops it from the missing report.
+    on_time = _snapshot_rows(1, [("ZZ900", None, "1", None, None, "1")])
+    late = [(1, T0, T0 + timedelta(hours=9), 2, "ZZ900(B)", None, "n/a", None, None, "")]
+    _feed(spark, source, on_time)
+    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    assert {r.sku for r in current_snapshot(spark, out, "missing").collect()} == {"ZZ900-S"}
+    _feed(spark, source, late)
+    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    assert current_snapshot(spark, out, "missing").count() == 0
+    assert [tuple(r) for r in snapshot_audit(spark, out).collect()] == [(1, 2, 0, 0)]
