@@ -9,6 +9,7 @@ report back.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,11 +77,16 @@ def read_run(spark: SparkSession, table: str, run_id: int, fmt: str = "parquet",
     return spark.read.format(fmt).options(**options).load(run_path(table, run_id))
 
 
+def run_ids(spark: SparkSession, table: str, fmt: str = "parquet", **options) -> list[int]:
+    """Run ids of ``table``, from its file listing: a run with no rows still counts."""
+    files = spark.read.format(fmt).options(**options).load(table).inputFiles()
+    found = (re.search(rf"/{RUN_KEY}=(-?\d+)/", f) for f in files)
+    return sorted({int(m.group(1)) for m in found if m})
+
+
 def latest_run(spark: SparkSession, table: str, fmt: str = "parquet", **options) -> DataFrame:
-    """The newest committed run of ``table`` (largest run id), without the run column."""
-    runs = spark.read.format(fmt).options(**options).load(table)
-    newest = runs.select(F.max(RUN_KEY)).scalar()
-    return runs.where(F.col(RUN_KEY) == newest).drop(RUN_KEY)
+    """The newest committed run of ``table`` (largest run id), even when it has no rows."""
+    return read_run(spark, table, run_ids(spark, table, fmt, **options)[-1], fmt, **options)
 
 
 def quantity_text(qty: Column | str) -> Column:
