@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.functions.text import is_blank
 from restock.operators.reshape import quoted
 from restock.sources.layout import ROW_ORD, CATALOG_COLUMNS, StockLayout, check_catalog, stock_layout
 
