@@ -99,15 +99,20 @@ def reconcile(
     best_sized = top_row(sized, [*keep, "sku"], [*qty_first, F.col("size_pos").desc()])
     latest_variant = top_row(variants, ["sku"], [F.col("row_ord").desc()]).select(
         "sku",
+        F.col("parent_sku").alias("_catalog_parent"),
         F.col("row_ord").alias("catalog_row_ord"),
         "handle",
         *OPTION_COLUMNS,
         F.lit(True).alias("_matched"),
     )
-    # Equal normalised SKUs have equal parents, so the SKU alone is the key.
+    # Equal normalised SKUs have equal parents, so the SKU alone is the key,
+    # and a matched row's parent is the catalog's as much as the stock's.
+    # Reading it from the catalog side keeps both uses of the deduplicated
+    # catalog identical, so Spark computes that shuffle once and reuses it.
     sized_rows = best_sized.join(latest_variant, "sku", "left").select(
         *keep,
-        "handle", "sku", *OPTION_COLUMNS, "qty", "parent_sku",
+        "handle", "sku", *OPTION_COLUMNS, "qty",
+        F.coalesce("_catalog_parent", "parent_sku").alias("parent_sku"),
         F.lit(None).cast("string").alias("wholesaler_sku"),
         "_matched", "branch",
         F.col("row_ord").alias("stock_row_ord"),
