@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from restock.plans.workspace import shared_dir
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based rank of each row under ``order``, gap-free.
+def sorted_slices(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-sorted by ``order``, tagged with their slice and their place in it.
 
-    ``order`` must be total (no ties) for the positions to be deterministic.
-    The sorted rows are checkpointed so that indexes and counts come from the
-    same materialised data, even if a task is retried.
+    ``_part`` is the slice (the sorted partition) and ``_row_id`` grows with
+    the order inside a slice, and across slices with ``_part``. A key that
+    holds a third of all rows spans many slices. The sorted rows are
+    checkpointed so that every later use sees the same slices.
     """
     shared_dir(df.sparkSession)
     ranked = (
@@ -28,7 +29,17 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         .checkpoint(eager=True)
     )
     # The id packs the partition index into its upper bits, the row index below.
-    ranked = ranked.withColumn("_part", F.shiftright("_row_id", 33))
+    return ranked.withColumn("_part", F.shiftright("_row_id", 33))
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based rank of each row under ``order``, gap-free.
+
+    ``order`` must be total (no ties) for the positions to be deterministic.
+    The sorted rows are checkpointed so that indexes and counts come from the
+    same materialised data, even if a task is retried.
+    """
+    ranked = sorted_slices(df, order)
     counts = ranked.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id")
     )

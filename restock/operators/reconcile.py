@@ -234,22 +234,52 @@ def handle_fill(reconciled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each row's handle, or the nearest earlier, else later, handle of its parent.
 
     Rows of a parent are ordered by quantity (NULLs last), then SKU (NULL
-    last). Both fills are running windows, one per direction, so each row is
-    visited once per direction.
+    last). The fill is a prefix scan that never gathers a parent into one
+    task: the rows are range-sorted by (parent, quantity, SKU), so a parent
+    with a huge number of rows spans many sorted slices; each slice fills
+    from its own rows, and a summary with one row per parent and slice
+    carries the last (and first) known handle across slices.
     """
     from pyspark.sql import Window
 
+    from restock.operators.order import sorted_slices
+
     keep = list(keep)
-    ahead = [F.col("qty").asc_nulls_last(), F.col("sku").asc_nulls_last()]
-    behind = [F.col("qty").desc_nulls_first(), F.col("sku").desc_nulls_first()]
+    group = [*keep, "parent_sku"]
+    order = [
+        *[F.col(k).asc() for k in group],
+        F.col("qty").asc_nulls_last(),
+        F.col("sku").asc_nulls_last(),
+    ]
+    rows = sorted_slices(reconciled, order)
     running = (Window.unboundedPreceding, Window.currentRow)
-    forward = Window.partitionBy(*keep, "parent_sku").orderBy(*ahead).rowsBetween(*running)
-    backward = Window.partitionBy(*keep, "parent_sku").orderBy(*behind).rowsBetween(*running)
-    filled = reconciled.withColumn("_before", F.last("handle", ignorenulls=True).over(forward))
-    filled = filled.withColumn("_after", F.last("handle", ignorenulls=True).over(backward))
-    return filled.withColumn(
+    in_slice = Window.partitionBy(*group, "_part")
+    rows = rows.withColumn(
+        "_before", F.last("handle", ignorenulls=True).over(in_slice.orderBy("_row_id").rowsBetween(*running))
+    ).withColumn(
+        "_after",
+        F.last("handle", ignorenulls=True).over(in_slice.orderBy(F.col("_row_id").desc()).rowsBetween(*running)),
+    )
+    known = F.col("handle").isNotNull()
+    slices = rows.groupBy(*group, "_part").agg(
+        F.max_by(F.when(known, F.col("handle")), F.when(known, F.col("_row_id"))).alias("_last"),
+        F.min_by(F.when(known, F.col("handle")), F.when(known, F.col("_row_id"))).alias("_first"),
+    )
+    across = Window.partitionBy(*group)
+    slices = slices.select(
+        *group,
+        "_part",
+        F.last("_last", ignorenulls=True)
+        .over(across.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried_before"),
+        F.last("_first", ignorenulls=True)
+        .over(across.orderBy(F.col("_part").desc()).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried_after"),
+    )
+    filled = rows.join(slices, [*group, "_part"], "left").withColumn(
         "handle_filled",
         F.when(F.col("parent_sku").isNull(), F.lit(None).cast("string")).otherwise(
-            F.coalesce("handle", "_before", "_after")
+            F.coalesce("handle", "_before", "_carried_before", "_after", "_carried_after")
         ),
-    ).drop("_before", "_after")
+    )
+    return filled.drop("_before", "_after", "_carried_before", "_carried_after", "_part", "_row_id")

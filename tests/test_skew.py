@@ -49,3 +49,45 @@ def test_reduction_runs_before_the_shuffle(spark, small):
 
     plan = Reconciliation.from_folder(spark, small).reconciled._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _fill_by_window(df):
+    """The plain ordered fill within each parent, as a brute-force check."""
+    from pyspark.sql import Window
+
+    ahead = Window.partitionBy("parent_sku").orderBy(F.col("qty").asc_nulls_last(), F.col("sku").asc_nulls_last())
+    behind = Window.partitionBy("parent_sku").orderBy(F.col("qty").desc_nulls_first(), F.col("sku").desc_nulls_first())
+    run = (Window.unboundedPreceding, Window.currentRow)
+    return df.select(
+        "sku",
+        F.when(F.col("parent_sku").isNull(), None).otherwise(
+            F.coalesce(
+                "handle",
+                F.last("handle", True).over(ahead.rowsBetween(*run)),
+                F.last("handle", True).over(behind.rowsBetween(*run)),
+            )
+        ).alias("handle_filled"),
+    )
+
+
+def test_handle_fill_of_a_hot_parent_spans_slices(spark):
+    from restock.operators.reconcile import handle_fill
+
+    # Made-up reconciled rows: parent P holds most rows, with few handles.
+    rows = []
+    for i in range(4000):
+        parent = "P" if i % 4 else f"Q{i % 50}"
+        handle = f"h{i}" if i % 97 == 0 else None
+        qty = None if i % 31 == 0 else float(i % 113)
+        rows.append((f"S{i:05d}", parent, handle, qty))
+    rows.append((None, None, None, 3.0))
+    df = spark.createDataFrame(rows, "sku string, parent_sku string, handle string, qty double").repartition(9)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r.sku, r.handle_filled) for r in handle_fill(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    want = {(r.sku, r.handle_filled) for r in _fill_by_window(df).collect()}
+    assert got == want
+    assert sum(1 for _, h in got if h is not None) > 3000
