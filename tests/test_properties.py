@@ -81,3 +81,11 @@ def test_windows_of_reconciliation_are_keyed(spark, small):
             assert "windowspecdefinition(" in line
             # Every window names a partition key before its ordering.
             assert "windowspecdefinition(specifiedwindowframe" not in line
+
+
+def test_joined_count_without_the_fanout_join(spark, data_dir):
+    from restock.plans.job import match_row_count
+
+    for folder in ("sf0.001", "odd"):
+        r = Reconciliation.from_folder(spark, str(data_dir / folder))
+        assert match_row_count(r).first()["rows"] == r.matches.count()
