@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from restock.operators.match import ONE_SIZE, SIZED
 from restock.operators.reconcile import export_order, missing_order, missing_report, shop_export
 from restock.plans.pipeline import Reconciliation
-from restock.sources.sinks import read_run, write_run
+from restock.sources.sinks import (
+    SHOP_IMPORT_HEADERS,
+    quantity_text,
+    read_run,
+    write_csv_run,
+    write_run,
+)
 
 AUDIT_STAGES = (
     "stock_lines", "catalog_rows", "long_rows", "variants", "parents",
@@ -53,6 +59,14 @@ class RunResult:
     def reconciled_table(self) -> str:
         return f"{self.out}/reconciled"
 
+    @property
+    def export_sheet_table(self) -> str:
+        return f"{self.out}/export_sheet"
+
+    @property
+    def missing_sheet_table(self) -> str:
+        return f"{self.out}/missing_sheet"
+
     def export(self, spark: SparkSession) -> DataFrame:
         return read_run(spark, self.export_table, self.run_id)
 
@@ -84,8 +98,16 @@ def run(
     out: str,
     run_id: int | None = None,
     audit: bool = True,
+    sheets: bool = False,
+    qty_header: str = "qty",
 ) -> RunResult:
-    """Reconcile and write both reports (and the audit) as run ``run_id`` under ``out``."""
+    """Reconcile and write both reports (and the audit) as run ``run_id`` under ``out``.
+
+    ``sheets`` also writes both reports as headed CSV in the sheets' layouts
+    (the shop's import headings, and the missing report's), with the quantity
+    column headed ``qty_header`` and whole quantities written without a
+    decimal point.
+    """
     spark = recon.sheet.sparkSession
     run_id = run_id if run_id is not None else time.time_ns() // 1_000_000
     started = datetime.now(timezone.utc)
@@ -99,6 +121,19 @@ def run(
     write_run(export, result.export_table, run_id, order=export_order(), observation=export_obs)
     missing = missing_report(reconciled, recon.mode, recon.parents, recon.keep)
     write_run(missing, result.missing_table, run_id, order=missing_order(), observation=missing_obs)
+    if sheets:
+        written_export = read_run(spark, result.export_table, run_id)
+        written_missing = read_run(spark, result.missing_table, run_id)
+        write_csv_run(
+            written_export.withColumn("qty", quantity_text("qty")),
+            result.export_sheet_table, run_id, export_order(),
+            {**SHOP_IMPORT_HEADERS, "qty": qty_header},
+        )
+        write_csv_run(
+            written_missing.withColumn("qty", quantity_text("qty")),
+            result.missing_sheet_table, run_id, missing_order(),
+            {"qty": qty_header, "sku": "SKU"},
+        )
     if audit:
         counts = {
             "stock_lines": recon.sheet.count(),
