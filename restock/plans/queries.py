@@ -39,6 +39,7 @@ from restock.plans.snapshots import (
     export_changes,
     latest_snapshot_lines as newest_lines,
     missing_changes,
+    quantity_drift,
     snapshot_reconciliation,
     written_reconciled,
 )
@@ -410,6 +411,12 @@ def export_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFr
     return export_changes(reconciled, snapshots)
 
 
+def export_quantity_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SKU, the largest swing of exported quantity from one snapshot to the next."""
+    reconciled, snapshots = _backfill(spark, folder)
+    return quantity_drift(export_changes(reconciled, snapshots))
+
+
 def missing_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Missing SKUs added, resolved or changed from each snapshot to the next."""
     reconciled, snapshots = _backfill(spark, folder)

@@ -119,6 +119,32 @@ def export_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def quantity_drift(changes: DataFrame) -> DataFrame:
+    """Per SKU, the largest swing of its exported quantity between consecutive snapshots.
+
+    ``changes`` is the export change set. Only SKUs exported in both snapshots
+    of a pair with two different known quantities count. The swing reported is
+    the one of largest size (the earliest snapshot on ties), with the number of
+    snapshot steps in which the quantity moved. The grouping by SKU combines
+    partially before its shuffle, so a SKU that moves in every snapshot sends
+    one row per task, not one per move.
+    """
+    old, new = F.col("old_qty"), F.col("new_qty")
+    moves = changes.where(
+        (F.col("change") == "changed") & old.isNotNull() & new.isNotNull() & (old != new)
+    ).select(SNAPSHOT, "sku", "old_qty", "new_qty", (new - old).alias("drift"))
+    largest = F.struct(F.abs("drift"), -F.col(SNAPSHOT))
+    picked = F.max_by(F.struct(SNAPSHOT, "old_qty", "new_qty", "drift"), largest)
+    per_sku = moves.groupBy("sku").agg(
+        picked.alias("_largest"), F.count(F.lit(1)).alias("qty_changes")
+    )
+    return per_sku.select(
+        "sku",
+        *[F.col(f"_largest.{c}").alias(c) for c in (SNAPSHOT, "old_qty", "new_qty", "drift")],
+        "qty_changes",
+    )
+
+
 def missing_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Missing SKUs newly missing, resolved or changed per snapshot."""
     missing = missing_report(reconciled, keep=(SNAPSHOT,))

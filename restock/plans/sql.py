@@ -389,6 +389,16 @@ EXPORT_CHANGES_BETWEEN_SNAPSHOTS = _changes(
 )
 MISSING_CHANGES_BETWEEN_SNAPSHOTS = _changes("missing", ["qty", "missing_type"], ", n.missing_type")
 
+EXPORT_QUANTITY_DRIFT = f"""WITH moves AS (
+  SELECT snapshot_id, sku, old_qty, new_qty, new_qty - old_qty AS drift
+  FROM ({EXPORT_CHANGES_BETWEEN_SNAPSHOTS}) c
+  WHERE change = 'changed' AND old_qty IS NOT NULL AND new_qty IS NOT NULL AND old_qty <> new_qty),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY sku) AS qty_changes,
+         row_number() OVER (PARTITION BY sku ORDER BY abs(drift) DESC, snapshot_id) AS pick
+  FROM moves)
+SELECT sku, snapshot_id, old_qty, new_qty, drift, qty_changes FROM ranked WHERE pick = 1"""
+
 STATEMENTS: dict[str, str] = {
     "shop_export": SHOP_EXPORT,
     "missing_sku_report": MISSING_SKU_REPORT,
@@ -444,6 +454,7 @@ STATEMENTS: dict[str, str] = {
     "latest_snapshot_lines": LATEST_SNAPSHOT_LINES,
     "multi_snapshot_export": MULTI_SNAPSHOT_EXPORT,
     "export_changes_between_snapshots": EXPORT_CHANGES_BETWEEN_SNAPSHOTS,
+    "export_quantity_drift": EXPORT_QUANTITY_DRIFT,
     "snapshot_arrival_audit": SNAPSHOT_ARRIVAL_AUDIT,
     "missing_changes_between_snapshots": MISSING_CHANGES_BETWEEN_SNAPSHOTS,
 }

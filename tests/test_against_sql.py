@@ -14,6 +14,7 @@ from restock.plans import queries, sql
 SLOW = {
     "snapshot_refresh_export", "snapshot_refresh_missing", "snapshot_refresh_restart",
     "multi_snapshot_export", "export_changes_between_snapshots", "missing_changes_between_snapshots",
+    "export_quantity_drift",
 }
 # Queries whose input is built before the library runs are checked elsewhere.
 LIBRARY = sorted(n for n in sql.STATEMENTS if hasattr(queries, n))
