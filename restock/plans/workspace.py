@@ -2,34 +2,35 @@
 
 Jobs that must write (reports, audit rows, quarantines, streaming state) put
 each run under a fresh folder of the session's checkpoint directory, which a
-cluster sets to shared storage (``spark.checkpoint.dir``). Only a local
-session without one gets a private folder, so tests run anywhere.
+cluster sets to shared storage (``spark.checkpoint.dir``). A session without one
+uses a folder of its warehouse, which all executors share as well. The library
+never removes these folders: whoever set the directory clears it once the
+results have been read.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a private folder only in local mode."""
+    """The session's checkpoint directory; set under its warehouse if the session has none."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
+    if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="restock-"))
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared directory, for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def kept(df: DataFrame, name: str = "table") -> DataFrame:
+    """df written once to the shared directory and read back, so that later steps never recompute it."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
