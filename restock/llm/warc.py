@@ -131,7 +131,7 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
-        rows = (row for b in batches for at in range(0, b.num_rows, 256) for row in zip(*(c.to_pylist() for c in b.slice(at, 256).columns), strict=True))
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         records = (record(*row, date) for row in rows)
         while True:
             sample, size = [], 0
@@ -185,4 +185,4 @@ def read(manifest: DataFrame) -> DataFrame:
 
     schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.string()) for n in names])
     ddl = ", ".join(f"{n} {'bigint' if n == 'payload_bytes' else 'string'}" for n in names)
-    return mapped(manifest.select("file").repartition("file"), run, ddl)
+    return mapped(manifest.select("file").repartition(max(1, manifest.count())), run, ddl)  # a task for each archive
