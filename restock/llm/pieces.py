@@ -33,7 +33,7 @@ SPACE = "▁"  # stands for a space inside pieces
 LETTERS = "A-Za-z\u00c0-\u024f"  # Latin letters
 PART = re.compile(f"\n|{SPACE}*+[^{LETTERS}{SPACE}\n]*+[{LETTERS}]*+")
 ACROSS = re.compile(f"[{LETTERS}][^{LETTERS}]|[^{SPACE}]{SPACE}|\n")  # in a piece, this would reach across a cut
-REMEMBERED = 300_000  # distinct parts whose ids a Python worker keeps
+REMEMBERED = 250_000  # distinct parts whose ids a Python worker keeps
 SHORT = 32  # characters of a part that is merged side by side with others
 NO_PIECE = np.iinfo(np.int64).max
 LONGEST = 64  # characters of a part worth remembering
@@ -168,21 +168,19 @@ def encode(docs: DataFrame, model_file: str | None = None, with_ids: bool = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                b = batch.slice(at, 1000)
-                encoded = own.encode([t.decode() for t in as_bytes(b["text"])])
-                ids = [np.frombuffer(e, np.uint32) for e in encoded]
-                decoded = own.library.decode([i.tolist() for i in ids], num_threads=1)
-                columns = {
-                    "doc_id": b["doc_id"],
-                    "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
-                    "ids_sha256": pa.array([hashlib.sha256(e).hexdigest() for e in encoded]),
-                    "decoded_sha256": pa.array([hashlib.sha256(d.encode()).hexdigest() for d in decoded]),
-                }
-                if with_ids:
-                    columns["ids"] = pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_pydict(columns)
+        for b in batches:
+            encoded = own.encode([t.decode() for t in as_bytes(b["text"])])
+            ids = [np.frombuffer(e, np.uint32) for e in encoded]
+            decoded = own.library.decode([i.tolist() for i in ids], num_threads=1)
+            columns = {
+                "doc_id": b["doc_id"],
+                "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
+                "ids_sha256": pa.array([hashlib.sha256(e).hexdigest() for e in encoded]),
+                "decoded_sha256": pa.array([hashlib.sha256(d.encode()).hexdigest() for d in decoded]),
+            }
+            if with_ids:
+                columns["ids"] = pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids

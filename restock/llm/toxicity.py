@@ -63,18 +63,18 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12) -> np.ndarray:
             own = slice(cut[t], cut[t + 1])
             if cut[t] == cut[t + 1]:
                 continue
-            sentence = np.repeat(s.of_word[own] - s.of_word[cut[t]], 1 + len(STEMS))
             index, place = np.unique(s.features[own], return_inverse=True)
-            rows.append((index.astype(np.int32), place.ravel().astype(np.int32), sentence.astype(np.int32), labels[first + t]))
+            sentence = s.of_word[own] - s.of_word[cut[t]]
+            rows.append((index.astype(np.int32), place.astype(np.int32), sentence.astype(np.int32), labels[first + t]))
     model, order = Ftrl(1 << BITS, rate=1.0, l1=2.0, l2=0.01), np.random.default_rng(1)
     for _ in range(passes):
         for k in order.permutation(len(rows)):
             index, place, sentence, label = rows[k]
             w = model.weights(index)
-            p = sigmoid(PRIOR + np.bincount(sentence, w[place]))
+            p = sigmoid(PRIOR + np.bincount(sentence, w[place].sum(1)))
             clean = np.prod(1 - p)
             slope = p if not label else -p * clean / max(1 - clean, 1e-9)
-            model.learn(index, np.bincount(place, slope[sentence], minlength=len(index)), w)
+            model.learn(index, np.bincount(place.ravel(), np.repeat(slope[sentence], place.shape[1]), minlength=len(index)), w)
     return np.append(model.weights(), PRIOR).astype(np.float32)
 
 
@@ -90,7 +90,7 @@ def scores(texts: list[bytes], weights: np.ndarray, threshold: float) -> tuple[n
     return out, found
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", at_most: int = 12_000) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", at_most: int = 10_000) -> np.ndarray:
     """Weights learnt in one task from at most at_most labelled documents; without any, every text scores near 0."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
