@@ -168,7 +168,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13, share
     marked = kept(found, "candidates")
     start = F.col("at") - F.col("offset")
     fits = (start >= 0) & (start + F.col("size") <= F.col("n_words")) & (F.col("lead") >= F.col("offset"))
-    equal = F.slice("around", F.col("lead") - F.col("offset") + 1, F.col("size")) == F.col("words")
+    first = F.greatest(F.lit(1), F.col("lead") - F.col("offset") + 1)  # Spark may compare words before it has checked what fits
+    equal = F.slice("around", first, F.col("size")) == F.col("words")
     hits = (
         marked.select("row", "n_words", F.inline("places"))
         .join(sought.withColumnRenamed("shingle", "sought"), (F.col("shingle") == F.col("sought")) & fits)

@@ -160,7 +160,10 @@ def train(docs: DataFrame, at_most: int = 8_000) -> tuple[Trees, float] | None:
         texts = [t or "" for b in batches for t in b["text"].to_pylist()]
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(texts))]})
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(at_most)
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = F.broadcast(docs.select("doc_id").orderBy(*order).limit(at_most))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+    sample = texts.orderBy(*order, F.xxhash64("text")).limit(at_most)  # once more, as ids may repeat
     learnt = mapped(sample.select("text").coalesce(1), learn, "model binary").first()
     return pickle.loads(learnt.model) if learnt else None
 

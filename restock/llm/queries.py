@@ -18,7 +18,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the offending sentences; a quarter of the labels is held out."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     weights = toxicity.train(docs, labels.where(fold(F.col("doc_id"), 4) != 2))
-    scored = toxicity.score(docs.select("doc_id", "text"), weights)
+    scored = toxicity.score(docs, weights)
     return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted", "offending")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,26 +112,32 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", at_most: int
     return weights
 
 
-OFFENDING = T.ArrayType(T.StructType([T.StructField("sentence", T.StringType()), T.StructField("score", T.DoubleType())]))
+FOUND = "score double, predicted int, offending array<struct<sentence:string,score:double>>"
+OFFENDING = pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())]))
 
 
-def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
-    """Every row of docs with score, predicted and offending (the sentences at fault) added.
-
-    Columns of these names are replaced. Null, empty and wordless texts score 0.
-    """
+def _scored(docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Whole rows of docs as column row, with their score, predicted label and offending sentences."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    added = {"score": T.DoubleType(), "predicted": T.IntegerType(), "offending": OFFENDING}
-    kept = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            p, found = scores(as_bytes(b["text"]), shared.value, threshold)
-            new = [pa.array(p), pa.array((p >= threshold).astype(np.int32)), pa.array(found, OFFENDING_ARROW)]
-            yield pa.RecordBatch.from_arrays([*b.columns, *new], [*b.schema.names, *added])
+            p, found = scores(as_bytes(pc.struct_field(b["row"], "text")), shared.value, threshold)
+            new = [pa.array(p), pa.array((p >= threshold).astype(np.int32)), pa.array(found, OFFENDING)]
+            yield pa.RecordBatch.from_arrays([b["row"], *new], ["row", "score", "predicted", "offending"])
+
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return mapped(rows, run, T.StructType([*rows.schema, *T.StructType.fromDDL(FOUND)]))
 
-    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(c, t) for c, t in added.items()])
-    return mapped(docs.select(*(F.col(f"`{c}`") for c in kept)), run, schema)
+
+def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
+    """doc_id, score, predicted and offending (the sentences at fault) of every row.
+
+    Null, empty and wordless texts score 0.
+    """
+    return _scored(docs.select("doc_id", "text"), weights, threshold).select("row.doc_id", "score", "predicted", "offending")
 
 
-OFFENDING_ARROW = pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())]))
+def drop_toxic(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
+    """The rows of docs that score below the threshold, with docs' own columns."""
+    return _scored(docs, weights, threshold).where("predicted = 0").select("row.*")
