@@ -81,7 +81,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
         len(span), sum(sizes), len(groups), sizes[0], sizes[1], len(groups[-1]) if groups else 0, span.count("."), span.count("-"),
         span.count(" "), span.count("("), sum(map(str.isalpha, span)), span.count("@"), span.rfind(".") - span.find("@"),
         before[-1:].isalnum(), before[-1:] in " \n\t", after.isalnum(), after in " \n\t", after in ".,;:", bool(HINT.search(before)),
-    ]
+    ]
 
 
 class Trees:

@@ -21,7 +21,7 @@ ROWS = [
     (9, "a b"), (10, "ab"), (11, "a b"), (12, "x" * 200_000), (13, "tie"), (14, "tie"), (15, prose(40_000)),
     *((20 + k, BASE + " " + prose(1 + k % 3)) for k in range(30)),
     *((60 + k, prose(k)) for k in range(12)),
-]
+]
 
 
 def test_exact_groups(documents):

@@ -46,7 +46,7 @@ PERSONAL_PARTS = ["a.b", "@", "mail", ".", "-", " ", "+1 (555) ", "555-0100", "1
 @pytest.mark.parametrize(("parts", "patterns", "find"), [
     (SECRET_PARTS, SECRETS, secrets.secrets_in),
     (PERSONAL_PARTS, PERSONAL, lambda text: personal_data.personal_data_in(text, None)),
-])
+])
 def test_pattern_spans(parts, patterns, find):
     for _ in range(3000):
         text = "".join(RANDOM.choices(parts, k=RANDOM.randint(0, 9)))
