@@ -106,10 +106,9 @@ def parse_quantity(c: Column | str) -> Column:
 
 
 def size_label(column_name: str) -> str:
-    """Size label of a stock column: the name after 'qty_', upper-cased, '_' as '.'.
+    """Size label of a stock column, upper-cased: what follows 'qty_' with '_' as '.', or the heading itself.
 
-    'qty_xs' gives 'XS', 'qty_7_5' gives '7.5'; a header already written as a
-    label ('S', '7.5') is only upper-cased.
+    'qty_xs' gives 'XS' and 'qty_7_5' gives '7.5'; 'uk 8' gives 'UK 8' and 'EU_38' stays.
     """
-    name = column_name[4:] if column_name.lower().startswith("qty_") else column_name
-    return name.upper().replace("_", ".")
+    label = column_name.upper()
+    return label[4:].replace("_", ".") if label.startswith("QTY_") else label

@@ -24,6 +24,8 @@ from restock.operators.reconcile import export_order, missing_order, missing_rep
 from restock.plans.pipeline import Reconciliation
 from restock.sources.sinks import (
     SHOP_IMPORT_HEADERS,
+    commit_run,
+    latest_run,
     quantity_text,
     read_run,
     write_csv_run,
@@ -59,6 +61,10 @@ class RunResult:
     def reconciled_table(self) -> str:
         return f"{self.out}/reconciled"
 
+    @property
+    def committed_table(self) -> str:
+        return f"{self.out}/committed"
+
     @property
     def export_sheet_table(self) -> str:
         return f"{self.out}/export_sheet"
@@ -77,6 +83,12 @@ class RunResult:
         return read_run(spark, self.audit_table, self.run_id)
 
 
+def current(spark: SparkSession, out: str) -> RunResult:
+    """The latest complete run under ``out``: its outputs are the current export and report."""
+    result = RunResult(0, out.rstrip("/"))
+    return RunResult(latest_run(spark, result.committed_table), result.out)
+
+
 def match_row_count(recon: Reconciliation) -> DataFrame:
     """Rows the full variant match would give, counted without the fan-out join.
 
@@ -134,6 +146,7 @@ def run(
             result.missing_sheet_table, run_id, missing_order(),
             {"qty": qty_header, "sku": "SKU"},
         )
+    commit_run(spark, result.committed_table, run_id)
     if audit:
         counts = {
             "stock_lines": recon.sheet.count(),

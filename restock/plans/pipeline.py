@@ -120,12 +120,12 @@ class Reconciliation:
     # Matching, row for row.
     @cached_property
     def parent_matches(self) -> DataFrame:
-        ones = self.split.where(F.col("branch") == F.lit(ONE_SIZE))
+        ones = branch_split(stock_sku_keys(self.one_size_long))
         return match_parent(ones, self.parents, self.keep)
 
     @cached_property
     def variant_matches(self) -> DataFrame:
-        sized = self.split.where(F.col("branch") == F.lit(SIZED))
+        sized = branch_split(stock_sku_keys(self.sized_long))
         return match_variant(sized, self.variants, self.keep)
 
     @cached_property

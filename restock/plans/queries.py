@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions import text
-from restock.operators import diagnostics
+from restock.operators import diagnostics, followup
 from restock.operators.order import with_position
 from restock.operators.reconcile import (
     export_order as export_sort,
@@ -35,6 +35,8 @@ from restock.operators.reshape import (
 from restock.plans import job
 from restock.plans.pipeline import Reconciliation
 from restock.plans.snapshots import (
+    imported,
+    snapshots_behind,
     arrival_audit,
     export_changes,
     latest_snapshot_lines as newest_lines,
@@ -84,7 +86,7 @@ def catalog_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Role of every stock column; fails on a header that cannot be reconciled."""
-    return stock_layout_frame(spark, with_row_ord(load(spark, _path(folder, "stock_sheet"))))
+    return stock_layout_frame(spark, load(spark, _path(folder, "stock_sheet")))
 
 
 def catalog_layout_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,6 +388,18 @@ def catalog_only_variants(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.catalog_only_variants(recon.variants, recon.export)
 
 
+def missing_variant_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft import rows for in-stock sizes that the shop lacks of products it sells."""
+    recon = _recon(spark, folder)
+    return followup.missing_variant_drafts(recon.missing, recon.parents, recon.catalog)
+
+
+def missing_sku_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing SKUs that the catalog holds in another spelling or a dropped row."""
+    recon = _recon(spark, folder)
+    return followup.missing_sku_repairs(recon.missing, recon.catalog)
+
+
 # Snapshots.
 
 def latest_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,6 +413,13 @@ def multi_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     return recon.export
 
 
+def shop_stock_after_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's stock after importing every snapshot's export, and how far behind each SKU is."""
+    exports, table = multi_snapshot_export(spark, folder), fresh_path(spark, "shop_stock")
+    imported(exports.limit(0), exports).write.parquet(table)
+    return snapshots_behind(spark.read.parquet(table), _snapshots(spark, folder))
+
+
 def _backfill(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     snapshots = _snapshots(spark, folder)
     recon = snapshot_reconciliation(snapshots, catalog_read(spark, folder))
@@ -435,7 +456,7 @@ def _stream_all(spark: SparkSession, folder: str) -> str:
     source = f"{folder.rstrip('/')}/{{stock_snapshots.parquet}}"
     out = fresh_path(spark, "refresh")
     query = start_refresh(
-        spark, source, schema, catalog_read(spark, folder), out, f"{out}/_checkpoint"
+        spark, source, schema, lambda: catalog_read(spark, folder), out, f"{out}/_checkpoint"
     )
     query.awaitTermination()
     return out

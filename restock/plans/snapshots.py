@@ -19,7 +19,7 @@ from restock.operators.reconcile import missing_report, shop_export
 from restock.operators.reshape import AS_CODED
 from restock.plans.pipeline import Reconciliation
 from restock.sources.layout import stock_layout
-from restock.sources.readers import SNAPSHOT_COLUMNS, snapshot_sheets, spread
+from restock.sources.readers import SNAPSHOT_COLUMNS, snapshot_sheets
 
 SNAPSHOT = "snapshot_id"
 
@@ -37,7 +37,7 @@ def snapshot_reconciliation(
     row-level stages such as ``long`` or ``matches`` need.
     """
     layout = stock_layout([c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS])
-    sheets = snapshot_sheets(spread(snapshots), layout, drop_copies)
+    sheets = snapshot_sheets(snapshots, layout, drop_copies)
     return Reconciliation(sheets, layout, catalog, mode, keep=(SNAPSHOT,))
 
 
@@ -73,11 +73,12 @@ def changes_between_snapshots(
     """
     pairs = previous.where(F.col("previous_id").isNotNull())
     values = [key, *dict.fromkeys([*compared, *carried])]
-    new = per_snapshot.join(pairs.select(SNAPSHOT), SNAPSHOT).select(
+    # One row per snapshot: sent to every task, so that no data row is shuffled on its snapshot alone.
+    new = per_snapshot.join(F.broadcast(pairs.select(SNAPSHOT)), SNAPSHOT).select(
         SNAPSHOT, *[F.col(c).alias(f"new_{c}") if c != key else F.col(c) for c in values]
     )
     old = per_snapshot.join(
-        pairs.select(F.col(SNAPSHOT).alias("_later"), F.col("previous_id").alias(SNAPSHOT)), SNAPSHOT
+        F.broadcast(pairs.select(F.col(SNAPSHOT).alias("_later"), F.col("previous_id").alias(SNAPSHOT))), SNAPSHOT
     ).select(
         F.col("_later").alias(SNAPSHOT),
         *[F.col(c).alias(f"old_{c}") if c != key else F.col(c) for c in values],
@@ -145,6 +146,24 @@ def quantity_drift(changes: DataFrame) -> DataFrame:
     )
 
 
+def imported(stock: DataFrame, export: DataFrame) -> DataFrame:
+    """The shop's stock after importing per-snapshot exports: each SKU as its newest export has it.
+
+    Both have sku, handle, qty and snapshot_id. SKUs that an export lacks keep
+    their quantity, and importing an older snapshot again changes nothing newer.
+    """
+    columns = ["sku", "handle", "qty", SNAPSHOT]
+    latest = F.max_by(F.struct("handle", "qty", SNAPSHOT), SNAPSHOT).alias("latest")
+    return stock.select(*columns).unionAll(export.select(*columns)).groupBy("sku").agg(latest).select("sku", "latest.*")
+
+
+def snapshots_behind(stock: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add to each SKU of the shop's stock how many snapshots are newer than its own."""
+    ids = snapshots.select(SNAPSHOT).distinct()  # one row per snapshot
+    newer = ids.withColumn("snapshots_behind", F.count("*").over(Window.orderBy(F.desc(SNAPSHOT))) - 1)
+    return stock.join(F.broadcast(newer), SNAPSHOT).select("sku", "handle", "qty", SNAPSHOT, "snapshots_behind")
+
+
 def missing_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Missing SKUs newly missing, resolved or changed per snapshot."""
     missing = missing_report(reconciled, keep=(SNAPSHOT,))
@@ -171,7 +190,7 @@ def arrival_audit(snapshots: DataFrame) -> DataFrame:
     next_taken = taken.withColumn(
         "_next_taken", F.lead("taken_at").over(Window.orderBy(SNAPSHOT))
     ).select(SNAPSHOT, "_next_taken")
-    distinct_rows = snapshots.distinct().join(next_taken, SNAPSHOT, "left")
+    distinct_rows = snapshots.distinct().join(F.broadcast(next_taken), SNAPSHOT, "left")
     counted = distinct_rows.groupBy(SNAPSHOT).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count(F.when(F.col("received_at") >= F.col("_next_taken"), True)).alias("late_rows"),

@@ -33,17 +33,26 @@ CSV_READ_OPTIONS = {
 SNAPSHOT_COLUMNS = ("snapshot_id", "taken_at", "received_at")
 
 
+# Headings that name a column's role, as column names; any other is a size or an extra column.
+ROLES = {ROW_ORD, "style_no", "size_f", "total", *(name for name, _ in CATALOG_COLUMNS)}
+
+
 def header_name(name: str) -> str:
-    """A sheet heading as a column name: 'STYLE NO' is style_no, 'Option1 Name' option1_name."""
-    return "_".join(name.strip().lower().split())
+    """A sheet heading as a column name: 'STYLE NO' is style_no, 'Option1 Name' option1_name.
+
+    Size headings ('7.5', 'UK 8', 'EU_38') stay as typed, since SKUs hold them so.
+    """
+    role = "_".join(name.strip().lower().split())
+    return role if role in ROLES else name
 
 
 def load(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
     """Load a table by path, or by name with ``fmt='table'``.
 
     A CSV file's headings are turned into column names by ``header_name``, so
-    sheets exported with their original headings read as they are. Size
-    headings keep their text apart from case, which size labels ignore.
+    sheets exported with their original headings read as they are. With
+    multiLine switched off, large CSV files are split among tasks; cells may
+    then hold no line breaks.
     """
     if fmt == "table":
         return spark.read.table(source)
@@ -53,21 +62,6 @@ def load(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> D
     return spark.read.options(**options).format(fmt).load(source)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small file, or one stored as a single row group, scans as a single task,
-    and the stock unpivot multiplies its rows by the number of sizes inside
-    that task. Such an input is redistributed round-robin first. A large input
-    already has more splits than cores and is returned as it is, so no extra
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_row_ord(df: DataFrame, row_ord: str = ROW_ORD) -> DataFrame:
     """Keep the source's row order as a whole number ``row_ord``.
 
@@ -97,7 +91,7 @@ def stock_sheet(df: DataFrame, layout: StockLayout | None = None, **layout_optio
     Columns are the ordinal, then the header's columns in header order.
     """
     layout = layout or stock_layout(df.columns, **layout_options)
-    cells = [F.col(c).cast("string").alias(c) for c in layout.data_columns]
+    cells = [quoted(c).cast("string").alias(c) for c in layout.data_columns]
     typed = df.select(F.col(layout.row_ord).cast("bigint").alias(layout.row_ord), *cells)
     return typed.where(~wholly_blank(layout))
 
@@ -120,9 +114,9 @@ def read_stock(
     """Read a stock sheet and resolve its column roles from the header."""
     layout_keys = ("one_size", "sizes")
     layout_options = {k: options.pop(k) for k in layout_keys if k in options}
-    raw = with_row_ord(load(spark, source, fmt, **options))
-    layout = stock_layout(raw.columns, **layout_options)
-    return stock_sheet(spread(raw), layout), layout
+    raw = load(spark, source, fmt, **options)
+    layout = stock_layout(raw.columns, **layout_options)  # a bad header fails here, before any job
+    return stock_sheet(with_row_ord(raw), layout), layout
 
 
 def catalog_table(df: DataFrame) -> DataFrame:
@@ -144,7 +138,9 @@ def catalog_table(df: DataFrame) -> DataFrame:
 
 def read_catalog(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read the catalog with its row order kept and blanks as ''."""
-    return catalog_table(with_row_ord(load(spark, source, fmt, **options)))
+    raw = load(spark, source, fmt, **options)
+    check_catalog(raw.columns)
+    return catalog_table(with_row_ord(raw))
 
 
 def snapshot_sheets(
@@ -161,7 +157,7 @@ def snapshot_sheets(
     """
     sheet_cols = [c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS]
     layout = layout or stock_layout(sheet_cols)
-    cells = [F.col(c).cast("string").alias(c) for c in layout.data_columns]
+    cells = [quoted(c).cast("string").alias(c) for c in layout.data_columns]
     lines = snapshots.select(
         F.col("snapshot_id").cast("bigint").alias("snapshot_id"),
         F.col(layout.row_ord).cast("bigint").alias(layout.row_ord),

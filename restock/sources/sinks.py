@@ -3,13 +3,13 @@
 Each run writes its own partition, ``<table>/run_id=<id>/``, of a table that
 keeps every run: a new run replaces the current report as a whole without
 touching the previous one until it has committed, and a replay of the same
-run id rewrites only that run's partition. ``latest_run`` reads the current
-report back.
+run id rewrites only that run's partition. A run counts once it is marked as
+committed, after all of its outputs; the current reports are those of the
+latest marked run, so they always belong together.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -77,23 +77,20 @@ def read_run(spark: SparkSession, table: str, run_id: int, fmt: str = "parquet",
     return spark.read.format(fmt).options(**options).load(run_path(table, run_id))
 
 
-def run_ids(spark: SparkSession, table: str, fmt: str = "parquet", **options) -> list[int]:
-    """Run ids of ``table``, from its file listing: a run with no rows still counts."""
-    files = spark.read.format(fmt).options(**options).load(table).inputFiles()
-    found = (re.search(rf"/{RUN_KEY}=(-?\d+)/", f) for f in files)
-    return sorted({int(m.group(1)) for m in found if m})
+def commit_run(spark: SparkSession, table: str, run_id: int) -> None:
+    """Mark run ``run_id`` as complete in ``table``, once all of its outputs are written."""
+    write_run(spark.range(1).select(F.current_timestamp().alias("committed_at")), table, run_id)
 
 
-def latest_run(spark: SparkSession, table: str, fmt: str = "parquet", **options) -> DataFrame:
-    """The newest committed run of ``table`` (largest run id), even when it has no rows."""
-    return read_run(spark, table, run_ids(spark, table, fmt, **options)[-1], fmt, **options)
+def latest_run(spark: SparkSession, table: str) -> int | None:
+    """The largest run id marked in ``table``; None if there is none yet."""
+    return spark.read.schema(f"committed_at timestamp, {RUN_KEY} bigint").parquet(table).agg(F.max(RUN_KEY)).first()[0]
 
 
 def quantity_text(qty: Column | str) -> Column:
     """A quantity as sheet text: whole numbers without a decimal point, NULL as NULL."""
     q = F.col(qty) if isinstance(qty, str) else qty
-    whole = (q == F.floor(q)) & (F.abs(q) < F.lit(1e18))
-    return F.when(whole, q.cast("bigint").cast("string")).otherwise(q.cast("string"))
+    return F.when(q % 1.0 == 0.0, F.format_string("%.0f", q + 0.0)).otherwise(q.cast("string"))
 
 
 def write_csv_run(

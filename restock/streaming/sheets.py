@@ -11,6 +11,8 @@ checkpoint keeps a restart from running a file twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,21 +27,21 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def run_sheet_batch(
-    batch: DataFrame, batch_id: int, catalog: DataFrame, out: str, fmt: str, mode: str
+    batch: DataFrame, batch_id: int, catalog: Callable[[], DataFrame], out: str, fmt: str, mode: str, **outputs
 ) -> None:
-    """Reconcile the sheet file of one micro-batch (at most one path) as run ``batch_id``."""
+    """Reconcile the sheet file of one micro-batch (at most one path) as run ``batch_id``, with the catalog as it is now."""
     spark = batch.sparkSession
     # One path per batch (maxFilesPerTrigger=1): a single row of metadata.
     paths = [row.path for row in batch.select("path").collect()]
     for path in paths:
         sheet, layout = read_stock(spark, path, fmt)
-        job.run(Reconciliation(sheet, layout, catalog, mode), out, run_id=batch_id)
+        job.run(Reconciliation(sheet, layout, catalog(), mode), out, run_id=batch_id, **outputs)
 
 
 def start_sheet_refresh(
     spark: SparkSession,
     folder: str,
-    catalog: DataFrame,
+    catalog: Callable[[], DataFrame],
     out: str,
     checkpoint: str,
     fmt: str = "csv",
@@ -47,8 +49,14 @@ def start_sheet_refresh(
     mode: str = AS_CODED,
     available_now: bool = True,
     processing_time: str | None = None,
+    sheets: bool = False,
+    qty_header: str = "qty",
 ) -> StreamingQuery:
-    """Start reconciling every sheet file that arrives in ``folder``, one file per batch."""
+    """Start reconciling every sheet file that arrives in ``folder``, one file per batch.
+
+    ``catalog`` is called for each file. ``sheets`` and ``qty_header`` are those
+    of the batch job: whether and how both reports are written as headed CSV.
+    """
     paths = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -58,7 +66,9 @@ def start_sheet_refresh(
         .select("path")
     )
     writer = paths.writeStream.foreachBatch(
-        lambda batch, batch_id: run_sheet_batch(batch, batch_id, catalog, out, fmt, mode)
+        lambda batch, batch_id: run_sheet_batch(
+            batch, batch_id, catalog, out, fmt, mode, sheets=sheets, qty_header=qty_header
+        )
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

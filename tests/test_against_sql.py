@@ -10,12 +10,6 @@ import pytest
 from helpers import duck, rows, sql_rows
 from restock.plans import queries, sql
 
-# Streaming and snapshot queries take longer; they run on the small folder only.
-SLOW = {
-    "snapshot_refresh_export", "snapshot_refresh_missing", "snapshot_refresh_restart",
-    "multi_snapshot_export", "export_changes_between_snapshots", "missing_changes_between_snapshots",
-    "export_quantity_drift",
-}
 # Queries whose input is built before the library runs are checked elsewhere.
 LIBRARY = sorted(n for n in sql.STATEMENTS if hasattr(queries, n))
 
@@ -28,8 +22,6 @@ def connections(data_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", LIBRARY)
 def test_query_matches_statement(spark, data_dir, connections, folder, name):
-    if folder == "odd" and name in SLOW:
-        pytest.skip("covered on the small folder")
     columns, want = sql_rows(connections[folder], sql.STATEMENTS[name])
     df = getattr(queries, name)(spark, str(data_dir / folder))
     assert df.columns == columns

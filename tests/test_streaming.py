@@ -43,11 +43,11 @@ def test_refresh_with_late_rows_and_restarts(spark):
     late = [r for r in first_rows if r[3] == 4]
 
     _feed(spark, source, on_time)
-    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    start_refresh(spark, source, schema, lambda: catalog, out, checkpoint).awaitTermination()
     _feed(spark, source, _snapshot_rows(2, [tuple(x) for x in second]) + late + late)
-    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    start_refresh(spark, source, schema, lambda: catalog, out, checkpoint).awaitTermination()
     # A restart with nothing new processes nothing and changes nothing.
-    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    start_refresh(spark, source, schema, lambda: catalog, out, checkpoint).awaitTermination()
 
     audit = {r.snapshot_id: (r.sheet_rows, r.export_rows, r.missing_rows) for r in snapshot_audit(spark, out).collect()}
     assert audit == {1: (11, 7, 4), 2: (11, 7, 4)}
@@ -85,8 +85,7 @@ def test_copies_of_a_line_change_no_snapshot_output(spark):
 
 
 def test_sheet_file_stream_runs_each_file_once(spark, tmp_path):
-    from restock.plans.job import RunResult
-    from restock.sources.sinks import latest_run
+    from restock.plans.job import RunResult, current
     from restock.streaming.sheets import start_sheet_refresh
 
     drop = tmp_path / "drop"
@@ -101,15 +100,15 @@ def test_sheet_file_stream_runs_each_file_once(spark, tmp_path):
 
     # Made-up stock takes: the first sheet has only sizes S and M.
     sheet("take1.csv", ["row_ord", "STYLE NO", "SIZE F", "S", "M", "TOTAL"], [("1", "CA013", None, "1", "1", "2")])
-    start_sheet_refresh(spark, str(drop), catalog, out, checkpoint).awaitTermination()
+    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint).awaitTermination()
     header = ["row_ord", "STYLE NO", "SIZE F", "S", "M", "L", "TOTAL"]
     sheet("take2.csv", header, [(str(i), *r) for i, r in enumerate(STOCK, start=1)])
-    start_sheet_refresh(spark, str(drop), catalog, out, checkpoint).awaitTermination()
-    start_sheet_refresh(spark, str(drop), catalog, out, checkpoint).awaitTermination()
+    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint).awaitTermination()
+    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint).awaitTermination()
 
     runs = spark.read.parquet(RunResult(0, out).audit_table).select("run_id").distinct().count()
     assert runs == 2
-    assert export_set(latest_run(spark, RunResult(0, out).export_table)) == EXPORT
+    assert export_set(current(spark, out).export(spark)) == EXPORT
 
 
 def test_late_row_that_empties_a_report(spark):
@@ -122,9 +121,31 @@ def test_late_row_that_empties_a_report(spark):
     on_time = _snapshot_rows(1, [("ZZ900", None, "1", None, None, "1")])
     late = [(1, T0, T0 + timedelta(hours=9), 2, "ZZ900(B)", None, "n/a", None, None, "")]
     _feed(spark, source, on_time)
-    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    start_refresh(spark, source, schema, lambda: catalog, out, checkpoint).awaitTermination()
     assert {r.sku for r in current_snapshot(spark, out, "missing").collect()} == {"ZZ900-S"}
     _feed(spark, source, late)
-    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    start_refresh(spark, source, schema, lambda: catalog, out, checkpoint).awaitTermination()
     assert current_snapshot(spark, out, "missing").count() == 0
     assert [tuple(r) for r in snapshot_audit(spark, out).collect()] == [(1, 2, 0, 0)]
+
+
+def test_reports_without_rows_and_a_changing_catalog(spark):
+    base = fresh_path(spark, "stream-catalog")
+    source, out, checkpoint = f"{base}/source", f"{base}/out", f"{base}/checkpoint"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    known = []  # the shop's catalog, which gains a variant between two snapshots
+
+    def catalog():
+        rows = [(i, "h", "t", "Size", sku[-1], sku) for i, sku in enumerate(known)]
+        return catalog_table(spark.createDataFrame(rows, "row_ord long, handle string, title string, option1_name string, option1_value string, sku string"))
+
+    line = ("CA013", None, "2", None, None, "2")
+    _feed(spark, source, _snapshot_rows(1, [line]))
+    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    export = current_snapshot(spark, out, "export")
+    assert export.count() == 0 and export.columns[:2] == ["handle", "sku"]
+    known.append("CA013-S")
+    _feed(spark, source, _snapshot_rows(2, [line]))
+    start_refresh(spark, source, schema, catalog, out, checkpoint).awaitTermination()
+    assert [r.sku for r in current_snapshot(spark, out, "export").collect()] == ["CA013-S"]
+    assert current_snapshot(spark, out, "missing").count() == 0

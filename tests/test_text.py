@@ -128,7 +128,7 @@ def test_blank_rules(spark):
 
 
 @pytest.mark.parametrize(
-    "name, label", [("qty_xs", "XS"), ("qty_7_5", "7.5"), ("S", "S"), ("7.5", "7.5"), ("qty_10", "10")]
+    "name, label", [("qty_xs", "XS"), ("qty_7_5", "7.5"), ("S", "S"), ("7.5", "7.5"), ("qty_10", "10"), ("uk 8", "UK 8"), ("EU_38", "EU_38")]
 )
 def test_size_label(name, label):
     assert text.size_label(name) == label
