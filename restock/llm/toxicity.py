@@ -4,7 +4,9 @@ A sentence's score is the sigmoid of a sparse dot product over its words and
 their first few bytes (inflected forms share a stem). A text is toxic if any of
 its sentences is, so its score is the noisy-or of theirs, and the gradient of the
 text's loss reaches each sentence in proportion to its own score. Training thus
-finds the offending sentences without ever seeing one labelled.
+finds the offending sentences without ever seeing one labelled. Only words and
+stems that toxic texts hold significantly more often have weights, so that a few
+hundred labels do not teach the model chance words.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ WORD = [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 CLASSES = byte_classes(WORD)
 ENDS = np.isin(np.arange(256), list(b".!?\n"))
 PRIOR = -8.0  # log-odds of a sentence before any learning: most are harmless
+SIGNIFICANT = 10.83  # likelihood-ratio statistic that chance exceeds once in a thousand features
+START = 3.0  # first weight of a telling feature
 
 
 class Sentences:
@@ -55,27 +59,43 @@ def _sentences(texts: list[bytes]) -> Iterator[tuple[int, int, Sentences]]:
         yield b.first, b.texts, Sentences(b)
 
 
+def telling(features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Which features are in toxic texts significantly more often, by a likelihood-ratio test."""
+    held = np.zeros((2, 1 << BITS))
+    for own, label in zip(features, labels, strict=True):
+        held[label, np.unique(own)] += 1
+    texts = np.array([[np.sum(labels == 0)], [np.sum(labels == 1)]])
+    counts = np.stack([held, texts - held])
+    expected = counts.sum(1, keepdims=True) * texts / max(1, len(labels))
+    ratio = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
+    return (2 * (counts * np.log(ratio)).sum((0, 1)) > SIGNIFICANT) & (held[1] > expected[0, 1])
+
+
 def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12) -> np.ndarray:
     """Weights (the last one is the bias) from one update per text and pass."""
-    rows = []
+    features, sentences, known = [], [], []
     for first, n, s in _sentences(texts):
         cut = np.searchsorted(s.text[s.of_word], np.arange(n + 1))
-        for t in range(n):
+        for t in np.flatnonzero(np.diff(cut)):
             own = slice(cut[t], cut[t + 1])
-            if cut[t] == cut[t + 1]:
-                continue
-            index, place = np.unique(s.features[own], return_inverse=True)
-            sentence = s.of_word[own] - s.of_word[cut[t]]
-            rows.append((index.astype(np.int32), place.astype(np.int32), sentence.astype(np.int32), labels[first + t]))
-    model, order = Ftrl(1 << BITS, rate=1.0, l1=2.0, l2=0.01), np.random.default_rng(1)
+            features.append(s.features[own].astype(np.int32))
+            sentences.append((s.of_word[own] - s.of_word[cut[t]]).astype(np.int32))
+            known.append(labels[first + t])
+    learnt = telling(features, np.array(known, int))
+    rows = []
+    for own, sentence, label in zip(features, sentences, known, strict=True):
+        word, column = np.nonzero(learnt[own])
+        rows.append((*np.unique(own[word, column], return_inverse=True), sentence[word], sentence[-1] + 1, label))
+    model, order = Ftrl(1 << BITS, rate=1.0, l1=0.0, l2=0.01), np.random.default_rng(1)
+    model.z[learnt] = -START
     for _ in range(passes):
         for k in order.permutation(len(rows)):
-            index, place, sentence, label = rows[k]
+            index, place, sentence, size, label = rows[k]
             w = model.weights(index)
-            p = sigmoid(PRIOR + np.bincount(sentence, w[place].sum(1)))
+            p = sigmoid(PRIOR + np.bincount(sentence, w[place], size))
             clean = np.prod(1 - p)
             slope = p if not label else -p * clean / max(1 - clean, 1e-9)
-            model.learn(index, np.bincount(place.ravel(), np.repeat(slope[sentence], place.shape[1]), minlength=len(index)), w)
+            model.learn(index, np.bincount(place, slope[sentence], len(index)), w)
     return np.append(model.weights(), PRIOR).astype(np.float32)
 
 
