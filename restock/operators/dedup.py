@@ -29,6 +29,6 @@ def catalog_dedup(catalog: DataFrame, key: Sequence[str] = CATALOG_KEY) -> DataF
     return top_row(catalog, list(key), [F.col("row_ord").asc()])
 
 
-def first_variant(variants: DataFrame) -> DataFrame:
-    """First remaining variant (smallest row_ord) of each parent SKU."""
-    return top_row(variants, ["parent_sku"], [F.col("row_ord").asc()])
+def first_variant(variants: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """First remaining variant (smallest row_ord) of each parent SKU (and per ``keep`` key, for several catalogs)."""
+    return top_row(variants, [*keep, "parent_sku"], [F.col("row_ord").asc()])

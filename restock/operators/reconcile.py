@@ -86,10 +86,12 @@ def reconcile(
     ``sized_keys`` and ``one_size_keys`` are the two parts of the long stock
     table with SKU keys, kept apart so that neither branch re-reads the other's
     rows; ``variants`` is the deduplicated catalog and ``parents`` its first
-    variant per parent SKU.
+    variant per parent SKU. Where these carry ``keep`` keys too, each key's
+    stock meets its own catalog.
     """
     check_mode(mode)
     keep = list(keep)
+    own = [k for k in keep if k in variants.columns]
     qty_first = [F.col("qty").isNull().desc(), F.col("qty").desc(), F.col("row_ord").desc()]
 
     sized = branch_split(sized_keys).withColumn("qty", parse_quantity("qty_raw"))
@@ -97,7 +99,8 @@ def reconcile(
         sized = sized.where(F.col("sku").isNotNull())
     sized = sized.select(*keep, "sku", "parent_sku", "qty", "row_ord", "size_pos", "branch")
     best_sized = top_row(sized, [*keep, "sku"], [*qty_first, F.col("size_pos").desc()])
-    latest_variant = top_row(variants, ["sku"], [F.col("row_ord").desc()]).select(
+    latest_variant = top_row(variants, [*own, "sku"], [F.col("row_ord").desc()]).select(
+        *own,
         "sku",
         F.col("parent_sku").alias("_catalog_parent"),
         F.col("row_ord").alias("catalog_row_ord"),
@@ -109,7 +112,7 @@ def reconcile(
     # and a matched row's parent is the catalog's as much as the stock's.
     # Reading it from the catalog side keeps both uses of the deduplicated
     # catalog identical, so Spark computes that shuffle once and reuses it.
-    sized_rows = best_sized.join(latest_variant, "sku", "left").select(
+    sized_rows = best_sized.join(latest_variant, [*own, "sku"], "left").select(
         *keep,
         "handle", "sku", *OPTION_COLUMNS, "qty",
         F.coalesce("_catalog_parent", "parent_sku").alias("parent_sku"),
@@ -125,6 +128,7 @@ def reconcile(
     ones = ones.select(*keep, "wholesaler_sku", "parent_sku", "qty", "row_ord", "size_pos", "branch")
     best_ones = top_row(ones, [*keep, "wholesaler_sku"], qty_first)
     first = parents.select(
+        *own,
         "parent_sku",
         F.col("row_ord").alias("catalog_row_ord"),
         "handle",
@@ -132,7 +136,7 @@ def reconcile(
         *OPTION_COLUMNS,
         F.lit(True).alias("_matched"),
     )
-    one_rows = best_ones.join(first, "parent_sku", "left").select(
+    one_rows = best_ones.join(first, [*own, "parent_sku"], "left").select(
         *keep,
         "handle", "sku", *OPTION_COLUMNS, "qty", "parent_sku", "wholesaler_sku",
         "_matched", "branch",
@@ -196,8 +200,8 @@ def with_missing_type(
     else:
         if parents is None:
             raise ValueError("documented missing types need the catalog's first variants")
-        known = parents.select("parent_sku").distinct()
-        key = ["parent_sku"]
+        key = [*(k for k in keep if k in parents.columns), "parent_sku"]
+        known = parents.select(*key).distinct()
     return (
         rows.join(known.withColumn("_known", F.lit(True)), key, "left")
         .withColumn("missing_type", F.when(F.col("_known"), "SIZE").otherwise("SKU"))

@@ -26,7 +26,6 @@ from restock.sources.sinks import (
     SHOP_IMPORT_HEADERS,
     commit_run,
     latest_run,
-    quantity_text,
     read_run,
     write_csv_run,
     write_run,
@@ -105,6 +104,15 @@ def match_row_count(recon: Reconciliation) -> DataFrame:
     return sized.unionByName(ones).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"))
 
 
+def write_sheets(export: DataFrame, missing: DataFrame, result: RunResult, qty_header: str = "qty") -> None:
+    """Write both reports of one run as headed CSV, in their written order."""
+    for report, table, order, headers in (
+        (export, result.export_sheet_table, export_order(), SHOP_IMPORT_HEADERS),
+        (missing, result.missing_sheet_table, missing_order(), {"sku": "SKU"}),
+    ):
+        write_csv_run(report, table, result.run_id, order, {**headers, "qty": qty_header})
+
+
 def run(
     recon: Reconciliation,
     out: str,
@@ -136,16 +144,7 @@ def run(
     if sheets:
         written_export = read_run(spark, result.export_table, run_id)
         written_missing = read_run(spark, result.missing_table, run_id)
-        write_csv_run(
-            written_export.withColumn("qty", quantity_text("qty")),
-            result.export_sheet_table, run_id, export_order(),
-            {**SHOP_IMPORT_HEADERS, "qty": qty_header},
-        )
-        write_csv_run(
-            written_missing.withColumn("qty", quantity_text("qty")),
-            result.missing_sheet_table, run_id, missing_order(),
-            {"qty": qty_header, "sku": "SKU"},
-        )
+        write_sheets(written_export, written_missing, result, qty_header)
     commit_run(spark, result.committed_table, run_id)
     if audit:
         counts = {

@@ -7,7 +7,9 @@ object, so a job that writes both reports can persist ``reconciled``.
 
 ``keep`` names key columns that the stock carries besides a single sheet,
 such as ``snapshot_id``: every grouping, window and join then runs per key,
-so many sheets reconcile in one plan against one catalog.
+so many sheets reconcile in one plan against one catalog. A catalog that has
+such a column itself is one catalog per key; ``reconciled`` and the reports then
+match each sheet with its own, while the row-for-row matches need a shared one.
 """
 
 from __future__ import annotations
@@ -58,6 +60,7 @@ class Reconciliation:
         self.mode = check_mode(mode)
         self.keep = tuple(keep)
         self.catalog_key = tuple(catalog_key)
+        self.catalog_keep = tuple(k for k in self.keep if k in catalog.columns)
 
     @classmethod
     def from_paths(
@@ -111,11 +114,11 @@ class Reconciliation:
 
     @cached_property
     def variants(self) -> DataFrame:
-        return catalog_dedup(self.catalog_keys, self.catalog_key)
+        return catalog_dedup(self.catalog_keys, (*self.catalog_keep, *self.catalog_key))
 
     @cached_property
     def parents(self) -> DataFrame:
-        return first_variant(self.variants)
+        return first_variant(self.variants, self.catalog_keep)
 
     # Matching, row for row.
     @cached_property

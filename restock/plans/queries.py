@@ -45,7 +45,7 @@ from restock.plans.snapshots import (
     snapshot_reconciliation,
     written_reconciled,
 )
-from restock.plans.workspace import fresh_path
+from restock.plans.workspace import fresh_path, kept
 from restock.sources.layout import catalog_layout_frame, stock_layout, stock_layout_frame
 from restock.sources.readers import load, read_catalog, read_stock, with_row_ord
 from restock.sources.sinks import (
@@ -56,7 +56,8 @@ from restock.sources.sinks import (
     write_csv_run,
     write_run,
 )
-from restock.streaming.refresh import current_snapshot, snapshot_audit, start_refresh
+from restock.plans.uploads import reconciled_sheets, sheet_reports
+from restock.streaming.refresh import current_sheets, current_snapshot, snapshot_audit, snapshot_outputs, start_refresh
 
 
 def _path(folder: str, table: str) -> str:
@@ -317,11 +318,8 @@ def missing_sheet_write(spark: SparkSession, folder: str, qty_header: str = "qty
 def shop_export_sheet_write(spark: SparkSession, folder: str, qty_header: str = "qty") -> DataFrame:
     """Write the export as the shop's headed import CSV; return it read back as text."""
     export = _recon(spark, folder).export
-    text_rows = export.select(
-        *[c if c != "qty" else quantity_text("qty").alias("qty") for c in export.columns]
-    )
     table = fresh_path(spark, "export-csv")
-    write_csv_run(text_rows, table, 0, export_sort(), {**SHOP_IMPORT_HEADERS, "qty": qty_header})
+    write_csv_run(export, table, 0, export_sort(), {**SHOP_IMPORT_HEADERS, "qty": qty_header})
     return read_csv_run(spark, table, 0)
 
 
@@ -449,14 +447,14 @@ def snapshot_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_audit(_snapshots(spark, folder))
 
 
-def _stream_all(spark: SparkSession, folder: str) -> str:
+def _stream_all(spark: SparkSession, folder: str, **outputs) -> str:
     schema = load(spark, _path(folder, "stock_snapshots")).schema
     # A file stream watches a folder or a glob; the braces make the table's
     # own file the one match.
     source = f"{folder.rstrip('/')}/{{stock_snapshots.parquet}}"
     out = fresh_path(spark, "refresh")
     query = start_refresh(
-        spark, source, schema, lambda: catalog_read(spark, folder), out, f"{out}/_checkpoint"
+        spark, source, schema, lambda: catalog_read(spark, folder), out, f"{out}/_checkpoint", **outputs
     )
     query.awaitTermination()
     return out
@@ -476,3 +474,20 @@ def snapshot_refresh_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the snapshots; one audit row per snapshot."""
     return snapshot_audit(spark, _stream_all(spark, folder))
 
+
+def snapshot_refresh_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the snapshots; the newest one's two headed sheets afterwards, line by line."""
+    return current_sheets(spark, _stream_all(spark, folder, sheets=True))
+
+
+def live_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the snapshots; every snapshot's export with the catalog as edited by the time it was taken."""
+    out = _stream_all(spark, folder, edits=lambda: load(spark, _path(folder, "catalog_edits")))
+    export = snapshot_outputs(spark, out, "export")
+    return export.select("snapshot_id", *[c for c in export.columns if c != "snapshot_id"])
+
+
+def mixed_layout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Export and missing report of every uploaded sheet, each with its own size headings."""
+    uploads = load(spark, _path(folder, "sheet_uploads"))
+    return sheet_reports(kept(reconciled_sheets(uploads, catalog_read(spark, folder)), "sheets"))

@@ -18,7 +18,7 @@ from restock.operators.match import EXPORT_COLUMNS
 from restock.operators.reconcile import missing_report, shop_export
 from restock.operators.reshape import AS_CODED
 from restock.plans.pipeline import Reconciliation
-from restock.sources.layout import stock_layout
+from restock.sources.layout import ROW_ORD, stock_layout
 from restock.sources.readers import SNAPSHOT_COLUMNS, snapshot_sheets
 
 SNAPSHOT = "snapshot_id"
@@ -41,6 +41,32 @@ def snapshot_reconciliation(
     return Reconciliation(sheets, layout, catalog, mode, keep=(SNAPSHOT,))
 
 
+def catalog_at(catalog: DataFrame, edits: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each snapshot's own catalog: ``catalog`` with the edits up to the snapshot's taken_at.
+
+    ``taken`` has one row (snapshot_id, taken_at) per snapshot. Every version of
+    a catalog row holds from its edit until the next one of the same row, so a
+    snapshot takes the version that holds when it was taken, and none of a
+    removed row. Of edits at one time the largest edit_id counts, and a
+    repeated edit holds for no time at all.
+    """
+    cells = [c for c in catalog.columns if c != ROW_ORD]
+    first = catalog.dropDuplicates([ROW_ORD]).select(
+        ROW_ORD, *cells, F.lit(None).cast("timestamp").alias("since"), F.lit(None).cast("bigint").alias("edit_id"), F.lit(False).alias("removed")
+    )
+    later = edits.select(
+        ROW_ORD,
+        *[F.coalesce(c if c in edits.columns else F.lit(None), F.lit("")).alias(c) for c in cells],
+        F.col("edited_at").alias("since"),
+        "edit_id",
+        F.coalesce("removed", F.lit(False)).alias("removed"),
+    )
+    history = Window.partitionBy(ROW_ORD).orderBy(F.col("since").asc_nulls_first(), "edit_id")
+    versions = first.unionByName(later).withColumn("until", F.lead("since").over(history)).where("NOT removed")
+    holds = (F.col("since").isNull() | (F.col("since") <= F.col("taken_at"))) & (F.col("until").isNull() | (F.col("until") > F.col("taken_at")))
+    return versions.join(F.broadcast(taken), holds).select(SNAPSHOT, ROW_ORD, *cells)
+
+
 def latest_snapshot_lines(snapshots: DataFrame) -> DataFrame:
     """The newest snapshot's sheet: its rows from anywhere in the stream, copies once."""
     newest = snapshots.select(F.max(SNAPSHOT)).scalar()

@@ -103,11 +103,14 @@ def write_csv_run(
     """Write a headed CSV report as run ``run_id``: one header per part file, rows in order.
 
     ``headers`` renames columns to the sheet's headers (such as the quantity
-    column's stock-location heading).
+    column's stock-location heading). Quantities are sorted as numbers, then
+    written as sheet text.
     """
     headers = headers or {}
     ordered = df.orderBy(*order)
-    named = ordered.select(*[F.col(c).alias(headers.get(c, c)) for c in df.columns])
+    named = ordered.select(
+        *[(quantity_text(c) if kind == "double" else F.col(c)).alias(headers.get(c, c)) for c, kind in df.dtypes]
+    )
     target = run_path(table, run_id)
     named.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(target)
     return target
