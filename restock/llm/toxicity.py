@@ -61,14 +61,17 @@ def _sentences(texts: list[bytes]) -> Iterator[tuple[int, int, Sentences]]:
 
 def telling(features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Which features are in toxic texts significantly more often, by a likelihood-ratio test."""
-    held = np.zeros((2, 1 << BITS))
+    held = np.zeros((2, 1 << BITS), np.int32)
     for own, label in zip(features, labels, strict=True):
         held[label, np.unique(own)] += 1
     texts = np.array([[np.sum(labels == 0)], [np.sum(labels == 1)]])
-    counts = np.stack([held, texts - held])
+    often = np.flatnonzero(held[1] * len(labels) > held.sum(0) * texts[1])
+    counts = np.stack([held[:, often], texts - held[:, often]])
     expected = counts.sum(1, keepdims=True) * texts / max(1, len(labels))
     ratio = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    return (2 * (counts * np.log(ratio)).sum((0, 1)) > SIGNIFICANT) & (held[1] > expected[0, 1])
+    found = np.zeros(1 << BITS, bool)
+    found[often[2 * (counts * np.log(ratio)).sum((0, 1)) > SIGNIFICANT]] = True
+    return found
 
 
 def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12) -> np.ndarray:
