@@ -2,9 +2,11 @@
 
 A sentence's score is the sigmoid of a sparse dot product over its words and
 their first few bytes (inflected forms share a stem). A text is toxic if any of
-its sentences is, so its score is the noisy-or of theirs, and the gradient of the
-text's loss reaches each sentence in proportion to its own score. Training thus
-finds the offending sentences without ever seeing one labelled. Only words and
+its sentences is. Training takes the noisy-or of their scores, so that the gradient
+of the text's loss reaches each sentence in proportion to its own score, and thus
+finds the offending sentences without ever seeing one labelled. A text's score is
+that of its worst sentence: harmless ones never add up, and one toxic sentence
+counts the same in a text of any length. Only words and
 stems that toxic texts hold significantly more often have weights, so that a few
 hundred labels do not teach the model chance words.
 """
@@ -103,11 +105,11 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12) -> np.ndarray:
 
 
 def scores(texts: list[bytes], weights: np.ndarray, threshold: float) -> tuple[np.ndarray, list[list[dict]]]:
-    """Noisy-or of each text's sentences, and those that alone reach the threshold."""
+    """Score of each text's worst sentence, and all sentences that reach the threshold."""
     out, found = np.zeros(len(texts)), [[] for _ in texts]
-    for first, n, s in _sentences(texts):
+    for first, _, s in _sentences(texts):
         p = sigmoid(weights[-1] + np.bincount(s.of_word, weights[s.features].sum(1), minlength=len(s.text)))
-        out[first : first + n] = 1 - np.exp(np.bincount(s.text, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=n))
+        np.maximum.at(out, first + s.text, p)
         for k in np.flatnonzero(p >= threshold):
             t = first + s.text[k]
             found[t].append({"sentence": texts[t][s.start[k] : s.end[k]].decode("utf-8", "replace"), "score": float(p[k])})

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from restock.llm import quality, toxicity
 
 RANDOM = random.Random(3)
@@ -26,6 +28,17 @@ def test_toxic_sentence_is_found_from_document_labels(spark, documents):
     assert sum(bool(r.offending) for r in scored) == 100
 
 
+def test_length_alone_is_not_toxic():
+    # The toxic word is made up.
+    short = [f"{prose(5)[:-1]} {word} {prose(5)}".encode() for _ in range(100) for word in ("zurgblat", "mota")]
+    weights = toxicity.fit(short, np.tile([1, 0], 100))
+    long = [prose(6) for _ in range(5000)]
+    texts = ["\n".join(own).encode() for own in (long, [*long[:2500], f"{prose(3)[:-1]} zurgblat {prose(3)}", *long[2500:]])]
+    (clean, toxic), offending = toxicity.scores(texts, weights, 0.3)
+    assert clean < 0.01 and toxic >= 0.3
+    assert [len(found) for found in offending] == [0, 1]
+
+
 def test_quality_of_held_out_texts(spark, documents):
     rows = [(k, prose(40) if k % 2 else " ".join([RANDOM.choice(WORDS)] * 20 + [RANDOM.choice(WORDS)] * 20)) for k in range(300)]
     labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, quality int")
