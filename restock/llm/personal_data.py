@@ -2,10 +2,10 @@
 
 Strict patterns find e-mail and IP addresses, payment cards and phone numbers.
 Loose generators propose many more spans, often overlapping. Boosted trees learn
-from the strict finds which formats and surroundings go with personal data: their
-features leave out what the strict checks look at last (check digits, number
-ranges, the plus sign), so they also recognise mistyped and national forms. A
-threshold, set on texts that the trees have not seen, keeps precision; candidates
+which formats and surroundings go with personal data, from the strict finds and
+from altered copies of them that the patterns miss: phone numbers in national form
+and cards with a wrong digit. Other candidates in the format of either may be
+personal data too, so they don't count as wrong. A threshold, set on texts that the trees have not seen, keeps precision; candidates
 above it that touch no strict find are added as "likely".
 """
 
@@ -34,6 +34,7 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE = (re.compile(r"[^\s@<>,;]+@[^\s@<>,;]+[^\s@<>,;.]"), re.compile(r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]"), re.compile(r"[+(]?[0-9][0-9().-]{5,}[0-9]"))
+COUNTRY = re.compile(r"\+([0-9]{1,3}(?![0-9])|[0-9])[\x20.-]*")
 HINT = re.compile(r"(?:e-?mail|tel|phone|fax|call|mobile|card|visa|account|host|address|server|\bip)\W*$", re.IGNORECASE)
 
 
@@ -84,6 +85,22 @@ def describe(text: str, start: int, end: int) -> list[float]:
     ]
 
 
+FORMAT = 13  # how many of the features tell the format
+
+
+def altered(text: str, kind: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """A strict find in forms that the patterns miss, each amid its surroundings and with its place there."""
+    span, before = text[start:end], text[max(0, start - 24) : start]
+    forms = []
+    if kind == "card":
+        forms = [span[:-1] + str((int(span[-1]) + 1) % 10)]
+    elif kind == "phone":
+        national = COUNTRY.sub("", span)
+        forms = [national, "-".join(re.findall("[0-9]+", national))]
+    for form in dict.fromkeys(forms):
+        yield before + form + text[end : end + 1], len(before), len(before) + len(form)
+
+
 class Trees:
     """Boosted regression trees of two levels for log-odds."""
 
@@ -129,16 +146,20 @@ class Trees:
 def fit(texts: list[str], precision: float = 0.99) -> tuple[Trees, float] | None:
     """Trees and their threshold; None if the texts have too few candidates to learn from.
 
-    A candidate is right if it is a strict find, end to end. Two texts in three
-    train the trees. On the others the threshold is the lowest score above which
-    at least the given share of candidates is right.
+    Strict finds and their altered forms are right. Other candidates are wrong,
+    but those in the format of a right one are left out, as nobody knows. Two
+    texts in three train the trees. On the others the threshold is the lowest
+    score above which at least the given share of candidates is right.
     """
-    rows = [
-        (k % 3 > 0, describe(text, *span), span in known)
-        for k, text in enumerate(texts)
-        for known in [{s[1:] for s in strict(text)}]
-        for span in candidates(text)
-    ]
+    rows, others = [], []
+    for k, text in enumerate(texts):
+        finds, spans = strict(text), candidates(text)
+        known = {s[1:] for s in finds}
+        rows += [(k % 3 > 0, describe(text, *span), True) for span in spans if span in known]
+        rows += [(k % 3 > 0, describe(*form), True) for find in finds for form in altered(text, *find)]
+        others += [(k % 3 > 0, describe(text, *span), False) for span in spans if span not in known]
+    formats = {tuple(x[:FORMAT]) for _, x, _ in rows}
+    rows += [row for row in others if tuple(row[1][:FORMAT]) not in formats]
     if not rows:
         return None
     learning, x, y = (np.array(c) for c in zip(*rows, strict=True))

@@ -84,6 +84,24 @@ def test_learnt_spans_follow_format_and_context():
     assert personal_data.personal_data_in(texts[0], model) == personal_data.strict(texts[0])
 
 
+def test_national_and_mistyped_forms_are_found():
+    # Made-up numbers. Loose forms are as common as strict ones in the texts that teach the format.
+    def number(form: str) -> str:
+        return "".join(RANDOM.choice("23456789") if c == "0" else c for c in form)
+
+    def card(right: bool) -> str:
+        body = number("4" + "0" * 14)
+        return next(body + d for d in "0123456789" if bool(personal_data.strict(body + d)) == right)
+
+    loose = ["(000) 000-0000", "000-000-0000"]
+    texts = [f"call {a} or pay with {b} by 2024-05-{RANDOM.randint(10, 28)}, order {number('0000000')} then"
+             for _ in range(200) for a, b in ((number("+1 (000) 000-0000"), card(True)), (number(RANDOM.choice(loose)), card(False)))]
+    model = personal_data.fit(texts)
+    for hidden in [*map(number, loose), card(False)]:
+        text = f"call {hidden} by 2024-05-11, order {number('0000000')} then"
+        assert personal_data.personal_data_in(text, model) == [("likely", 5, 5 + len(hidden))], text
+
+
 def test_null_empty_and_long_texts_have_rows(documents):
     rows = documents([(1, None), (2, ""), (None, "a@b.example " * 20_000)])
     for found in (secrets.find_secrets(rows), personal_data.find_personal_data(rows, personal_data.train(rows))):
