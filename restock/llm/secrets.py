@@ -25,7 +25,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+BREAK = re.compile(r"\s+|\\+[nr]")  # as it is, or escaped as in JSON
+PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr])+)-----END \1PRIVATE KEY-----")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -93,7 +94,7 @@ def secrets_in(text: str) -> list[Span]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    spans += [("private_key", *m.span()) for m in PEM.finditer(text) if any(map(is_private_key, decode("".join(m[2].split()))))]
+    spans += [("private_key", *m.span()) for m in PEM.finditer(text) if any(map(is_private_key, decode(BREAK.sub("", m[2]))))]
     spans += [("private_key", *m.span()) for m in ENCODED.finditer(text) if any(map(is_private_key, decode(m[0])))]
     spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     return ordered(spans, KINDS)

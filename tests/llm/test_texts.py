@@ -69,6 +69,15 @@ def test_encoded_secrets_are_confirmed_by_structure():
     assert found == [("private_key", sound), ("private_key", rsa.hex()), ("signed_token", f"{head}.{claims}.c2ln")]
 
 
+def test_private_key_with_escaped_line_breaks():
+    # A key made up for the test: right structure, meaningless numbers.
+    body = base64.encodebytes(der(0x30, der(2, b"\0") + der(2, bytes(range(1, 120))) * 8)).decode()
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{body}-----END RSA PRIVATE KEY-----"
+    for written in (key, key.replace("\n", "\r\n"), json.dumps(key)[1:-1], json.dumps(key.replace("\n", "\r\n"))[1:-1], json.dumps(json.dumps(key))[3:-3]):
+        text = f'{{"key": "{written}"}}'
+        assert [text[a:b] for kind, a, b in secrets.secrets_in(text) if kind == "private_key"] == [written]
+
+
 def test_learnt_spans_follow_format_and_context():
     # Made-up numbers: cards with right check digits teach the format, one that a phone number runs into is missed by the patterns.
     def card() -> str:
