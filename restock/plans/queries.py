@@ -413,9 +413,11 @@ def multi_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def shop_stock_after_imports(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's stock after importing every snapshot's export, and how far behind each SKU is."""
-    exports, table = multi_snapshot_export(spark, folder), fresh_path(spark, "shop_stock")
-    imported(exports.limit(0), exports).write.parquet(table)
-    return snapshots_behind(spark.read.parquet(table), _snapshots(spark, folder))
+    exports = kept(multi_snapshot_export(spark, folder), "exports")
+    stock = exports.limit(0)
+    for (snapshot,) in exports.select("snapshot_id").distinct().orderBy("snapshot_id").collect():  # one row per snapshot
+        stock = kept(imported(stock, exports.where(F.col("snapshot_id") == snapshot)), "shop_stock")
+    return snapshots_behind(stock, _snapshots(spark, folder))
 
 
 def _backfill(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
