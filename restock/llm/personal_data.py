@@ -30,10 +30,11 @@ KINDS = (*PATTERNS, "likely")
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Patterns that open with a run start at the run's first character only and never give any of it back, or a long run would be read from each of its characters.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-LOOSE = (re.compile(r"[^\s@<>,;]+@[^\s@<>,;]+[^\s@<>,;.]"), re.compile(r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]"), re.compile(r"[+(]?[0-9][0-9().-]{5,}[0-9]"))
+LOOSE = (re.compile(r"(?<![^\s@<>,;])[^\s@<>,;]++@[^\s@<>,;]+[^\s@<>,;.]"), re.compile(r"[+(]?[0-9][0-9().\x20/-]{5,}[0-9]"), re.compile(r"[+(]?[0-9][0-9().-]{5,}[0-9]"))
 COUNTRY = re.compile(r"\+([0-9]{1,3}(?![0-9])|[0-9])[\x20.-]*")
 HINT = re.compile(r"(?:e-?mail|tel|phone|fax|call|mobile|card|visa|account|host|address|server|\bip)\W*$", re.IGNORECASE)
 
@@ -192,13 +193,17 @@ def train(docs: DataFrame, at_most: int = 8_000) -> tuple[Trees, float] | None:
 def personal_data_in(text: str, model: tuple[Trees, float] | None) -> list[Span]:
     spans = strict(text)
     if model and (loose := candidates(text)):
-        free = [(a, b) for a, b in loose if all(b <= s or e <= a for _, s, e in spans)]
+        taken = bytearray(len(text))
+        for _, a, b in spans:
+            taken[a:b] = b"\1" * (b - a)
+        free = [(a, b) for a, b in loose if taken.find(1, a, b) < 0]
         if free:
             p = model[0](np.array([describe(text, *span) for span in free], float))
             for k in np.argsort(-p, kind="stable"):  # of overlapping candidates the likeliest stays
                 a, b = free[k]
-                if p[k] >= model[1] and all(b <= s or e <= a for _, s, e in spans):
+                if p[k] >= model[1] and taken.find(1, a, b) < 0:
                     spans.append(("likely", a, b))
+                    taken[a:b] = b"\1" * (b - a)
     return ordered(spans, KINDS)
 
 

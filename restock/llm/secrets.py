@@ -72,13 +72,15 @@ def is_private_key(data: bytes) -> bool:
 
 
 def decode(text: str) -> list[bytes]:
-    """What a candidate may stand for: hexadecimal digits, base64 of either alphabet."""
+    """What a candidate may stand for: hexadecimal digits, base64 of either alphabet; nothing if it is neither."""
     out = []
     if len(text) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", text):
         out.append(binascii.unhexlify(text))
     bare = text.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(bare) % 4 != 1:
-        out.append(b64decode(bare + "=" * (-len(bare) % 4)))
+    try:
+        out.append(b64decode(bare + "=" * (-len(bare) % 4), validate=True))
+    except binascii.Error:  # padding amid the text, or one digit too many
+        pass
     return out
 
 

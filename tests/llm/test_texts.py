@@ -4,6 +4,7 @@ import base64
 import json
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -78,6 +79,24 @@ def test_private_key_with_escaped_line_breaks():
         assert [text[a:b] for kind, a, b in secrets.secrets_in(text) if kind == "private_key"] == [written]
 
 
+def test_malformed_keys_are_skipped():
+    # Key blocks made up for the test, with stray padding, cut bodies and random characters.
+    for body in ["AB=CDE", "=", "A", "A===", "MII" * 7, *("".join(RANDOM.choices("AZaz09+/= \n\\", k=RANDOM.randint(1, 40))) for _ in range(500))]:
+        text = f"-----BEGIN PRIVATE KEY-----{body}-----END PRIVATE KEY----- {body * 20} eyJ{body * 2}.{body}.{body}"
+        assert not [s for s in secrets.secrets_in(text) if s[0] not in secrets.PATTERNS], body
+
+
+def test_long_unbroken_texts_take_seconds():
+    many = 1_000_000
+    model = personal_data.fit([f"write to {name}@mail.example or {name}, {k} times" for k, name in enumerate(map(chr, range(97, 123))) for _ in range(9)])
+    texts = ["1" * many, "a" * many + " b@c", "b@c " + "a" * many, "1." * (many // 2), "a@" * (many // 2), "a." * (many // 2) + "@", "10.0.0.1 " * (many // 9)]
+    began = time.perf_counter()
+    for text in texts:
+        personal_data.personal_data_in(text, model)
+        secrets.secrets_in(text)
+    assert time.perf_counter() - began < 60
+
+
 def test_learnt_spans_follow_format_and_context():
     # Made-up numbers: cards with right check digits teach the format, one that a phone number runs into is missed by the patterns.
     def card() -> str:
