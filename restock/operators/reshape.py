@@ -35,8 +35,8 @@ def check_mode(mode: str) -> str:
 
 
 def blank_to_zero(sheet: DataFrame, layout: StockLayout) -> DataFrame:
-    """Blank quantity cells become the text '0'; the style and total stay as typed."""
-    cells = set(layout.cells)
+    """Blank quantity cells and totals become the text '0'; the style stays as typed."""
+    cells = {*layout.cells, layout.total}
     return sheet.select(
         *[blank_to(quoted(c), "0").alias(c) if c in cells else quoted(c) for c in sheet.columns]
     )

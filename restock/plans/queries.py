@@ -28,7 +28,6 @@ from restock.operators.reshape import (
     blank_to_zero as zero_blanks,
     long_columns,
     one_size_rows as one_size,
-    quoted,
     sized_lines as sized,
     unpivot_sizes as unpivot,
 )
@@ -98,10 +97,9 @@ def catalog_layout_check(spark: SparkSession, folder: str) -> DataFrame:
 # Reshaping the stock sheet.
 
 def blank_to_zero(spark: SparkSession, folder: str) -> DataFrame:
-    """Blank quantity cells as the text '0'."""
+    """Blank quantity cells and totals as the text '0'."""
     sheet, layout = read_stock(spark, _path(folder, "stock_sheet"))
-    zeroed = zero_blanks(sheet, layout)
-    return zeroed.select(layout.row_ord, layout.style, *[quoted(c) for c in layout.cells])
+    return zero_blanks(sheet, layout)
 
 
 def sized_lines(spark: SparkSession, folder: str) -> DataFrame:

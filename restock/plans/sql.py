@@ -248,7 +248,7 @@ FROM (VALUES (1, 'handle', true), (2, 'title', true), (3, 'option1_name', false)
      AS e(position, column_name, required)
 """
 BLANK_TO_ZERO = f"{CODED} SELECT row_ord, style_no, " + ", ".join(
-    f"coalesce(nullif({c}, ''), '0') AS {c}" for c in ("size_f", *SIZE_COLUMNS)
+    f"coalesce(nullif({c}, ''), '0') AS {c}" for c in ("size_f", *SIZE_COLUMNS, "total")
 ) + " FROM sheet"
 SIZED_LINES = f"{CODED} SELECT row_ord, style_no, size_f FROM sized"
 ONE_SIZE_ROWS = f"{CODED} SELECT row_ord, sku, option1_value, qty_raw FROM one_size"

@@ -91,3 +91,10 @@ def test_each_import_updates_the_written_stock(spark, folder, monkeypatch):
     assert queries.shop_stock_after_imports(spark, folder).count() == 7
     assert [(n, ids) for n, _, ids in imports] == [(0, {1}), (7, {2})]
     assert imports[1][1]
+
+
+def test_blank_totals_become_zero_like_blank_cells(spark, tmp_path):
+    lines = [("CA013", None, "5", "", " ", None), ("CA014", "", None, "n/a", "1", ""), (None, None, None, "", None, "3")]
+    stock_frame(spark, lines).write.parquet(f"{tmp_path}/stock_sheet.parquet")
+    found = {tuple(r) for r in queries.blank_to_zero(spark, str(tmp_path)).collect()}
+    assert found == {(1, "CA013", "0", "5", "0", " ", "0"), (2, "CA014", "0", "0", "n/a", "1", "0"), (3, None, "0", "0", "0", "0", "3")}
