@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import decontamination, exact_dedup, personal_data, pieces, quality, secrets, sharding, simhash, toxicity, warc
+from restock.llm import decontamination, exact_dedup, filter_audit, packing, personal_data, pieces, quality, secrets, sharding, simhash, toxicity, warc
 from restock.llm.linear import fold
 from restock.plans.workspace import fresh_path
 
@@ -92,3 +92,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     docs = _table(spark, folder, "documents")
     return _span_report(personal_data.find_personal_data(docs, personal_data.train(docs)), personal_data.PATTERNS)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 1024."""
+    return packing.pack(_table(spark, folder, "documents"), with_ids=False)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters keep and remove of every source's documents, in each order of the filters."""
+    return filter_audit.audit(filter_audit.failures(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
