@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.text import ONE_SIZE_LABEL, parse_quantity
+from restock.operators.spread import spread_join
 
 OPTION_COLUMNS = (
     "option1_name", "option1_value", "option2_name", "option2_value", "option3_name", "option3_value",
@@ -75,7 +76,7 @@ def match_parent(one_size: DataFrame, parents: DataFrame, keep: Sequence[str] =
         "parent_sku",
         "wholesaler_sku",
     )
-    joined = stock.join(_catalog_side(parents), "parent_sku", "left")
+    joined = spread_join(stock, _catalog_side(parents), "parent_sku", F.col("stock_row_ord"))
     return _tag(joined).select(
         *keep,
         "stock_row_ord", "catalog_row_ord", "handle", "sku", *OPTION_COLUMNS,
@@ -98,19 +99,8 @@ def match_variant(sized: DataFrame, variants: DataFrame, keep: Sequence[str] = (
         "sku",
         "parent_sku",
     )
-    catalog = variants.select(
-        "sku",
-        F.col("parent_sku").alias("_catalog_parent"),
-        F.col("row_ord").alias("catalog_row_ord"),
-        "handle",
-        *OPTION_COLUMNS,
-        F.lit(True).alias("_matched"),
-    )
-    joined = stock.join(
-        catalog,
-        (stock["sku"] == catalog["sku"]) & (stock["parent_sku"] == catalog["_catalog_parent"]),
-        "left",
-    ).drop(catalog["sku"]).drop("_catalog_parent")
+    # A parent follows from its normalised SKU, so the SKU alone is the key.
+    joined = spread_join(stock, _catalog_side(variants).drop("parent_sku"), "sku", F.col("stock_row_ord"))
     return _tag(joined).select(
         *keep,
         "stock_row_ord", "size_label", "catalog_row_ord", "handle", "sku", *OPTION_COLUMNS,

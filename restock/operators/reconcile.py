@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.text import parse_quantity
-from restock.operators.dedup import top_row
+from restock.operators.dedup import top_row, top_row_of_each
 from restock.operators.match import (
     BOTH,
     EXPORT_COLUMNS,
@@ -42,6 +42,10 @@ from restock.operators.reshape import AS_CODED, DOCUMENTED, check_mode
 MISSING_COLUMNS = ("parent_sku", "wholesaler_sku", "qty", "sku", "missing_type")
 
 
+# What decides between two candidates of one SKU besides their quantities.
+RANK_COLUMNS = ("branch", "stock_row_ord", "catalog_row_ord", "size_pos")
+
+
 def winner_order() -> list[Column]:
     """Candidates of one SKU, best first."""
     return [
@@ -73,6 +77,17 @@ def reconcile_matches(conformed: DataFrame, mode: str = AS_CODED, keep: Sequence
     return top_row(rows, _group_key(mode, keep), winner_order()).select(*keep, *RECONCILED_COLUMNS)
 
 
+def catalog_join(stock: DataFrame, catalog: DataFrame, key: str, own: Sequence[str]) -> DataFrame:
+    """Left join on ``key``; where the catalog has ``own`` keys, its rows hold for an equal key, or for all if it is NULL."""
+    if not own:
+        return stock.join(catalog, key, "left")
+    theirs = catalog.select(*(F.col(c).alias(f"_their_{c}" if c in (key, *own) else c) for c in catalog.columns))
+    meets = stock[key] == theirs[f"_their_{key}"]
+    for k in own:
+        meets &= theirs[f"_their_{k}"].isNull() | (theirs[f"_their_{k}"] == stock[k])
+    return stock.join(theirs, meets, "left").drop(*(f"_their_{c}" for c in (key, *own)))
+
+
 def reconcile(
     sized_keys: DataFrame,
     one_size_keys: DataFrame,
@@ -80,14 +95,19 @@ def reconcile(
     parents: DataFrame,
     mode: str = AS_CODED,
     keep: Sequence[str] = (),
+    ranked: bool = False,
+    catalogs: Column | None = None,
 ) -> DataFrame:
     """Reconciled rows, one per SKU (and per ``keep`` key, such as a snapshot).
 
     ``sized_keys`` and ``one_size_keys`` are the two parts of the long stock
     table with SKU keys, kept apart so that neither branch re-reads the other's
     rows; ``variants`` is the deduplicated catalog and ``parents`` its first
-    variant per parent SKU. Where these carry ``keep`` keys too, each key's
-    stock meets its own catalog.
+    variant per parent SKU. Where these carry a ``keep`` key too, each key's
+    stock meets its own catalog; a catalog row in which it is NULL holds for all
+    of ``catalogs``, the array of the key's values.
+    ``ranked`` adds RANK_COLUMNS, so that ``merge_reconciled`` can compare the rows
+    with candidates of later lines.
     """
     check_mode(mode)
     keep = list(keep)
@@ -99,7 +119,7 @@ def reconcile(
         sized = sized.where(F.col("sku").isNotNull())
     sized = sized.select(*keep, "sku", "parent_sku", "qty", "row_ord", "size_pos", "branch")
     best_sized = top_row(sized, [*keep, "sku"], [*qty_first, F.col("size_pos").desc()])
-    latest_variant = top_row(variants, [*own, "sku"], [F.col("row_ord").desc()]).select(
+    latest_variant = top_row_of_each(variants, own, catalogs, ["sku"], [F.col("row_ord").desc()]).select(
         *own,
         "sku",
         F.col("parent_sku").alias("_catalog_parent"),
@@ -112,7 +132,7 @@ def reconcile(
     # and a matched row's parent is the catalog's as much as the stock's.
     # Reading it from the catalog side keeps both uses of the deduplicated
     # catalog identical, so Spark computes that shuffle once and reuses it.
-    sized_rows = best_sized.join(latest_variant, [*own, "sku"], "left").select(
+    sized_rows = catalog_join(best_sized, latest_variant, "sku", own).select(
         *keep,
         "handle", "sku", *OPTION_COLUMNS, "qty",
         F.coalesce("_catalog_parent", "parent_sku").alias("parent_sku"),
@@ -136,7 +156,7 @@ def reconcile(
         *OPTION_COLUMNS,
         F.lit(True).alias("_matched"),
     )
-    one_rows = best_ones.join(first, [*own, "parent_sku"], "left").select(
+    one_rows = catalog_join(best_ones, first, "parent_sku", own).select(
         *keep,
         "handle", "sku", *OPTION_COLUMNS, "qty", "parent_sku", "wholesaler_sku",
         "_matched", "branch",
@@ -148,10 +168,20 @@ def reconcile(
         "source_data", F.when(F.col("_matched"), BOTH).otherwise(MISSING)
     )
     return top_row(candidates, _group_key(mode, keep), winner_order()).select(
-        *keep, *RECONCILED_COLUMNS
+        *keep, *RECONCILED_COLUMNS, *(RANK_COLUMNS if ranked else ())
     )
 
 
+def merge_reconciled(parts: DataFrame, keep: Sequence[str] = (), mode: str = AS_CODED) -> DataFrame:
+    """The reconciled rows of several sets of stock lines together, from those of each set alone.
+
+    A SKU's row is its best candidate, so the best of the sets' rows is the best
+    of all lines, whatever the sets and their order. ``parts`` has ranked rows
+    of all sets against one catalog.
+    """
+    return top_row(parts, _group_key(mode, keep), winner_order())
+
+
 def source_sku_fallback(reconciled: DataFrame) -> DataFrame:
     """A missing wholesaler SKU falls back to the row's own SKU."""
     return reconciled.withColumn("wholesaler_sku", F.coalesce("wholesaler_sku", "sku"))
@@ -196,17 +226,14 @@ def with_missing_type(
     if mode == AS_CODED:
         source = rows if reconciled is None else reconciled
         known = source.where(F.col("handle").isNotNull()).select(*keep, "parent_sku").distinct()
-        key = [*keep, "parent_sku"]
+        typed = rows.join(known.withColumn("_known", F.lit(True)), [*keep, "parent_sku"], "left")
     else:
         if parents is None:
             raise ValueError("documented missing types need the catalog's first variants")
-        key = [*(k for k in keep if k in parents.columns), "parent_sku"]
-        known = parents.select(*key).distinct()
-    return (
-        rows.join(known.withColumn("_known", F.lit(True)), key, "left")
-        .withColumn("missing_type", F.when(F.col("_known"), "SIZE").otherwise("SKU"))
-        .drop("_known")
-    )
+        own = [k for k in keep if k in parents.columns]
+        known = parents.select(*own, "parent_sku").distinct()
+        typed = catalog_join(rows, known.withColumn("_known", F.lit(True)), "parent_sku", own)
+    return typed.withColumn("missing_type", F.when(F.col("_known"), "SIZE").otherwise("SKU")).drop("_known")
 
 
 def missing_report(
@@ -214,12 +241,14 @@ def missing_report(
     mode: str = AS_CODED,
     parents: DataFrame | None = None,
     keep: Sequence[str] = (),
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """In-stock SKUs that the catalog lacks, typed as unknown product or missing size.
 
     As coded, rows without a SKU (unknown one-size items) are dropped;
     documented, they are reported under their wholesaler SKU. The types are
     decided over every reconciled row, but only the report's rows are joined.
+    ``known`` may give those rows where ``reconciled`` has a part of them only.
     """
     check_mode(mode)
     filled = source_sku_fallback(reconciled)
@@ -230,7 +259,7 @@ def missing_report(
     rows = filled.where(
         identified & (F.col("source_data") == F.lit(MISSING)) & (F.col("qty") > 0)
     )
-    typed = with_missing_type(rows, mode, parents, keep, reconciled=filled)
+    typed = with_missing_type(rows, mode, parents, keep, reconciled=filled if known is None else known)
     return typed.select(*keep, *MISSING_COLUMNS)
 
 

@@ -8,7 +8,8 @@ object, so a job that writes both reports can persist ``reconciled``.
 ``keep`` names key columns that the stock carries besides a single sheet,
 such as ``snapshot_id``: every grouping, window and join then runs per key,
 so many sheets reconcile in one plan against one catalog. A catalog that has
-such a column itself is one catalog per key; ``reconciled`` and the reports then
+such a column itself is one catalog per key, with rows that hold for all of them
+where it is NULL (``catalogs`` lists the keys); ``reconciled`` and the reports then
 match each sheet with its own, while the row-for-row matches need a shared one.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.operators.dedup import CATALOG_KEY, catalog_dedup, first_variant
@@ -32,6 +33,7 @@ from restock.operators.match import (
     match_variant,
 )
 from restock.operators.reconcile import (
+    RANK_COLUMNS,
     missing_report,
     reconcile,
     reconcile_matches,
@@ -53,6 +55,7 @@ class Reconciliation:
         mode: str = AS_CODED,
         keep: Sequence[str] = (),
         catalog_key: Sequence[str] = CATALOG_KEY,
+        catalogs: Column | None = None,
     ):
         self.sheet = sheet
         self.layout = layout
@@ -60,6 +63,7 @@ class Reconciliation:
         self.mode = check_mode(mode)
         self.keep = tuple(keep)
         self.catalog_key = tuple(catalog_key)
+        self.catalogs = catalogs
         self.catalog_keep = tuple(k for k in self.keep if k in catalog.columns)
 
     @classmethod
@@ -84,7 +88,7 @@ class Reconciliation:
         )
 
     def with_mode(self, mode: str) -> Reconciliation:
-        return Reconciliation(self.sheet, self.layout, self.catalog, mode, self.keep, self.catalog_key)
+        return Reconciliation(self.sheet, self.layout, self.catalog, mode, self.keep, self.catalog_key, self.catalogs)
 
     # Stock side.
     @cached_property
@@ -114,11 +118,11 @@ class Reconciliation:
 
     @cached_property
     def variants(self) -> DataFrame:
-        return catalog_dedup(self.catalog_keys, (*self.catalog_keep, *self.catalog_key))
+        return catalog_dedup(self.catalog_keys, self.catalog_key, self.catalog_keep, self.catalogs)
 
     @cached_property
     def parents(self) -> DataFrame:
-        return first_variant(self.variants, self.catalog_keep)
+        return first_variant(self.variants, self.catalog_keep, self.catalogs)
 
     # Matching, row for row.
     @cached_property
@@ -145,7 +149,8 @@ class Reconciliation:
 
     # Outputs.
     @cached_property
-    def reconciled(self) -> DataFrame:
+    def ranked(self) -> DataFrame:
+        """The reconciled rows with what decided for them, to merge with those of other lines."""
         return reconcile(
             stock_sku_keys(self.sized_long),
             stock_sku_keys(self.one_size_long),
@@ -153,8 +158,14 @@ class Reconciliation:
             self.parents,
             self.mode,
             self.keep,
+            ranked=True,
+            catalogs=self.catalogs,
         )
 
+    @cached_property
+    def reconciled(self) -> DataFrame:
+        return self.ranked.drop(*RANK_COLUMNS)
+
     @cached_property
     def export(self) -> DataFrame:
         return shop_export(self.reconciled, self.keep)

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions import text
-from restock.operators import diagnostics, followup
+from restock.operators import diagnostics, followup, outliers, tangles, typos
+from restock.operators.dedup import catalog_dedup as first_per_key
+from restock.operators.keys import catalog_sku_keys as add_keys
 from restock.operators.order import with_position
 from restock.operators.reconcile import (
     export_order as export_sort,
@@ -32,16 +34,22 @@ from restock.operators.reshape import (
     unpivot_sizes as unpivot,
 )
 from restock.plans import job
+from restock.plans.corrections import PublishedReports, split_late
+from restock.plans.headings import combined_reports, heading_alignment, heading_repairs
 from restock.plans.pipeline import Reconciliation
+from restock.plans.shop_stock import ShopStock
 from restock.plans.snapshots import (
-    imported,
     snapshots_behind,
     arrival_audit,
+    catalog_edit_effects as edit_effects,
+    catalog_versions,
     export_changes,
     latest_snapshot_lines as newest_lines,
     missing_changes,
     quantity_drift,
     snapshot_reconciliation,
+    stock_periods,
+    typed_quantities,
     written_reconciled,
 )
 from restock.plans.workspace import fresh_path, kept
@@ -390,6 +398,13 @@ def missing_variant_drafts(spark: SparkSession, folder: str) -> DataFrame:
     return followup.missing_variant_drafts(recon.missing, recon.parents, recon.catalog)
 
 
+def missing_sku_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing SKUs with the catalog SKUs that are one typing slip away."""
+    recon = _recon(spark, folder)
+    result = _run_job(spark, folder)
+    return typos.missing_sku_typos(result.missing(spark), recon.catalog_keys, result.export(spark))
+
+
 def missing_sku_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Missing SKUs that the catalog holds in another spelling or a dropped row."""
     recon = _recon(spark, folder)
@@ -411,11 +426,36 @@ def multi_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def shop_stock_after_imports(spark: SparkSession, folder: str) -> DataFrame:
     """The shop's stock after importing every snapshot's export, and how far behind each SKU is."""
-    exports = kept(multi_snapshot_export(spark, folder), "exports")
-    stock = exports.limit(0)
-    for (snapshot,) in exports.select("snapshot_id").distinct().orderBy("snapshot_id").collect():  # one row per snapshot
-        stock = kept(imported(stock, exports.where(F.col("snapshot_id") == snapshot)), "shop_stock")
-    return snapshots_behind(stock, _snapshots(spark, folder))
+    exports = fresh_path(spark, "exports")
+    multi_snapshot_export(spark, folder).write.partitionBy("snapshot_id").parquet(exports)
+    stock = ShopStock(spark, fresh_path(spark, "shop_stock"))
+    written = spark.read.parquet(exports).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+    for version, (snapshot,) in enumerate(written.select("snapshot_id").distinct().orderBy("snapshot_id").collect()):  # one row per snapshot
+        stock.load(written.where(F.col("snapshot_id") == snapshot), version)
+    return snapshots_behind(stock.current(), _snapshots(spark, folder))
+
+
+def sku_stock_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods of consecutive snapshots over which each SKU's export row stayed the same."""
+    return stock_periods(multi_snapshot_export(spark, folder), _snapshots(spark, folder))
+
+
+def late_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both reports of every snapshot without its late lines, correct them by those, and list the corrections."""
+    catalog = catalog_read(spark, folder)
+    on_time, late = split_late(_snapshots(spark, folder))
+    reports = PublishedReports(spark, fresh_path(spark, "published"))
+    reports.publish(snapshot_reconciliation(on_time, catalog))
+    reports.correct(snapshot_reconciliation(late, catalog), 1)
+    return reports.corrections()
+
+
+def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed quantities far outside what their style had in earlier snapshots."""
+    quantities = typed_quantities(_snapshots(spark, folder))
+    sketches = kept(outliers.style_sketches(quantities, "snapshot_id"), "sketches")
+    limits = kept(outliers.style_limits(sketches, "snapshot_id"), "limits")
+    return outliers.unusual(quantities, limits, "snapshot_id", ["row_ord", "size_label"])
 
 
 def _backfill(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -487,7 +527,45 @@ def live_catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return export.select("snapshot_id", *[c for c in export.columns if c != "snapshot_id"])
 
 
+def catalog_edit_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What catalog edits since the previous snapshot add to, remove from or change in the export."""
+    return edit_effects(_snapshots(spark, folder), catalog_read(spark, folder), load(spark, _path(folder, "catalog_edits")))
+
+
+def catalog_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every catalog row with the time from and until which it held."""
+    return catalog_versions(catalog_read(spark, folder), load(spark, _path(folder, "catalog_edits"))).drop("edited")
+
+
 def mixed_layout_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Export and missing report of every uploaded sheet, each with its own size headings."""
     uploads = load(spark, _path(folder, "sheet_uploads"))
     return sheet_reports(kept(reconciled_sheets(uploads, catalog_read(spark, folder)), "sheets"))
+
+
+def _alignment(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    uploads = load(spark, _path(folder, "sheet_uploads"))
+    variants = first_per_key(add_keys(catalog_read(spark, folder)))
+    return uploads, variants, kept(heading_alignment(uploads, variants), "headings")
+
+
+def size_heading_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the shop's sizes each typed size heading of an uploaded sheet means."""
+    return _alignment(spark, folder)[2]
+
+
+def upload_heading_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes of uploaded sheets that are missing only because the sheet spells its heading differently from the shop."""
+    uploads, variants, alignment = _alignment(spark, folder)
+    return heading_repairs(uploads, alignment, mixed_layout_reconciliation(spark, folder), variants)
+
+
+def combined_sheets_export(spark: SparkSession, folder: str) -> DataFrame:
+    """One shop import and one missing report from all uploaded sheets together, written as one table."""
+    uploads, _, alignment = _alignment(spark, folder)
+    return kept(combined_reports(uploads, alignment, catalog_read(spark, folder)), "combined_reports")
+
+
+def catalog_tangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of catalog rows whose products collide over handles, SKUs or parents."""
+    return tangles.catalog_tangles(add_keys(catalog_read(spark, folder)))

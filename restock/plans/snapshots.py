@@ -10,13 +10,19 @@ with another's and no loop runs on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from restock.functions.text import blank_to, parse_quantity
+from restock.operators.dedup import top_row
+from restock.operators.keys import stock_sku_keys
 from restock.operators.match import EXPORT_COLUMNS
 from restock.operators.reconcile import missing_report, shop_export
-from restock.operators.reshape import AS_CODED
+from restock.operators.reshape import AS_CODED, DOCUMENTED, quoted, stock_long
 from restock.plans.pipeline import Reconciliation
 from restock.sources.layout import ROW_ORD, stock_layout
 from restock.sources.readers import SNAPSHOT_COLUMNS, snapshot_sheets
@@ -25,7 +31,7 @@ SNAPSHOT = "snapshot_id"
 
 
 def snapshot_reconciliation(
-    snapshots: DataFrame, catalog: DataFrame, mode: str = AS_CODED, drop_copies: bool = False
+    snapshots: DataFrame, catalog: DataFrame, mode: str = AS_CODED, drop_copies: bool = False, catalogs: Column | None = None
 ) -> Reconciliation:
     """One reconciliation per snapshot, all in one plan keyed by ``snapshot_id``.
 
@@ -34,37 +40,72 @@ def snapshot_reconciliation(
     reconciled rows, the export and the missing report are the same with or
     without the copy. The copies are therefore not collapsed (which would cost
     a shuffle of every snapshot row) unless ``drop_copies`` asks for it, as
-    row-level stages such as ``long`` or ``matches`` need.
+    row-level stages such as ``long`` or ``matches`` need. ``catalog`` and
+    ``catalogs`` may come from ``catalog_at``.
     """
     layout = stock_layout([c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS])
     sheets = snapshot_sheets(snapshots, layout, drop_copies)
-    return Reconciliation(sheets, layout, catalog, mode, keep=(SNAPSHOT,))
+    return Reconciliation(sheets, layout, catalog, mode, keep=(SNAPSHOT,), catalogs=catalogs)
 
 
-def catalog_at(catalog: DataFrame, edits: DataFrame, taken: DataFrame) -> DataFrame:
-    """Each snapshot's own catalog: ``catalog`` with the edits up to the snapshot's taken_at.
+def catalog_versions(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every catalog row with the time from (``valid_from``) and until (``valid_to``) which it held.
 
-    ``taken`` has one row (snapshot_id, taken_at) per snapshot. Every version of
-    a catalog row holds from its edit until the next one of the same row, so a
-    snapshot takes the version that holds when it was taken, and none of a
-    removed row. Of edits at one time the largest edit_id counts, and a
-    repeated edit holds for no time at all.
+    A row of ``catalog`` holds from the start (NULL); each edit of a row ends its
+    version and, unless it removes the row, starts another. Of edits of one row at
+    one time the largest edit_id counts; repeated rows and edits count once.
+    ``edited`` tells rows that have edits from those that always held.
     """
     cells = [c for c in catalog.columns if c != ROW_ORD]
-    first = catalog.dropDuplicates([ROW_ORD]).select(
-        ROW_ORD, *cells, F.lit(None).cast("timestamp").alias("since"), F.lit(None).cast("bigint").alias("edit_id"), F.lit(False).alias("removed")
-    )
-    later = edits.select(
+    latest = top_row(edits.where("edited_at IS NOT NULL"), [ROW_ORD, "edited_at"], [F.desc("edit_id")])
+    later = latest.select(
         ROW_ORD,
-        *[F.coalesce(c if c in edits.columns else F.lit(None), F.lit("")).alias(c) for c in cells],
-        F.col("edited_at").alias("since"),
-        "edit_id",
+        F.col("edited_at").alias("valid_from"),
+        *[(F.coalesce(c, F.lit("")) if c in edits.columns else F.lit(None).cast("string")).alias(c) for c in cells],
         F.coalesce("removed", F.lit(False)).alias("removed"),
     )
-    history = Window.partitionBy(ROW_ORD).orderBy(F.col("since").asc_nulls_first(), "edit_id")
-    versions = first.unionByName(later).withColumn("until", F.lead("since").over(history)).where("NOT removed")
-    holds = (F.col("since").isNull() | (F.col("since") <= F.col("taken_at"))) & (F.col("until").isNull() | (F.col("until") > F.col("taken_at")))
-    return versions.join(F.broadcast(taken), holds).select(SNAPSHOT, ROW_ORD, *cells)
+    edited = later.select(ROW_ORD).distinct().withColumn("edited", F.lit(True))
+    base = catalog.join(edited, ROW_ORD, "left").withColumn("valid_from", F.lit(None).cast("timestamp"))
+    always = base.where("edited IS NULL").dropDuplicates([ROW_ORD]).withColumn("valid_to", F.lit(None).cast("timestamp"))
+    first = base.where("edited").dropDuplicates([ROW_ORD]).withColumn("removed", F.lit(False)).drop("edited")
+    until = F.lead("valid_from").over(Window.partitionBy(ROW_ORD).orderBy(F.asc_nulls_first("valid_from")))
+    changing = first.unionByName(later).withColumn("valid_to", until).where("NOT removed").withColumn("edited", F.lit(True))
+    columns = [ROW_ORD, "valid_from", "valid_to", *cells]
+    return always.select(*columns, F.lit(False).alias("edited")).unionByName(changing.select(*columns, "edited"))
+
+
+def catalog_at(catalog: DataFrame, edits: DataFrame, taken: Sequence[tuple[int, datetime | None]]) -> tuple[DataFrame, Column]:
+    """The catalogs of several snapshots as one, and the array of the snapshots' ids.
+
+    ``taken`` has each snapshot's id and the time its catalog is wanted at (None:
+    before the first edit). A row without edits is there once, with a NULL
+    snapshot_id, and holds for all; a version of an edited row is there for each
+    snapshot that it holds for. So the catalog isn't copied for every snapshot.
+    """
+    times = [F.struct(F.lit(i).cast("bigint").alias("id"), F.lit(at or datetime.min).cast("timestamp").alias("at")) for i, at in taken]
+    holds = F.filter(
+        F.array(*times),
+        lambda t: (F.col("valid_from").isNull() | (F.col("valid_from") <= t["at"])) & (F.col("valid_to").isNull() | (F.col("valid_to") > t["at"])),
+    )
+    holders = F.when(F.col("edited"), F.transform(holds, lambda t: t["id"])).otherwise(F.array(F.lit(None).cast("bigint")))
+    rows = catalog_versions(catalog, edits).withColumn(SNAPSHOT, F.explode(holders)).drop("valid_from", "valid_to", "edited")
+    return rows, F.array(*(F.lit(i).cast("bigint") for i, _ in taken))
+
+
+def catalog_edit_effects(snapshots: DataFrame, catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """What the catalog edits since the previous snapshot change in each snapshot's export, its stock being the same."""
+    times = snapshots.groupBy(SNAPSHOT).agg(F.min("taken_at").alias("taken_at")).orderBy(SNAPSHOT).collect()  # one row per snapshot
+    now = [(r[SNAPSHOT], r["taken_at"]) for r in times]
+    before = [(i, at) for (i, _), at in zip(now, [None, *(at for _, at in now)], strict=False)]
+
+    def export(taken: list) -> DataFrame:
+        own, ids = catalog_at(catalog, edits, taken)
+        return snapshot_reconciliation(snapshots, own, catalogs=ids).export
+
+    if not now:
+        now = before = [(None, None)]
+    found = row_changes(export(before), export(now), [SNAPSHOT, "sku"], [c for c in EXPORT_COLUMNS if c != "sku"])
+    return found.select(SNAPSHOT, "sku", "change", "old_handle", "new_handle", "old_qty", "new_qty")
 
 
 def latest_snapshot_lines(snapshots: DataFrame) -> DataFrame:
@@ -98,29 +139,34 @@ def changes_between_snapshots(
     snapshot's row.
     """
     pairs = previous.where(F.col("previous_id").isNotNull())
-    values = [key, *dict.fromkeys([*compared, *carried])]
+    columns = [c for c in per_snapshot.columns if c != SNAPSHOT]
     # One row per snapshot: sent to every task, so that no data row is shuffled on its snapshot alone.
-    new = per_snapshot.join(F.broadcast(pairs.select(SNAPSHOT)), SNAPSHOT).select(
-        SNAPSHOT, *[F.col(c).alias(f"new_{c}") if c != key else F.col(c) for c in values]
-    )
-    old = per_snapshot.join(
-        F.broadcast(pairs.select(F.col(SNAPSHOT).alias("_later"), F.col("previous_id").alias(SNAPSHOT))), SNAPSHOT
-    ).select(
-        F.col("_later").alias(SNAPSHOT),
-        *[F.col(c).alias(f"old_{c}") if c != key else F.col(c) for c in values],
-    )
-    new = new.withColumn("_in_new", F.lit(True))
-    old = old.withColumn("_in_old", F.lit(True))
-    both = new.join(old, [SNAPSHOT, key], "full_outer")
-    same = F.lit(True)
-    for c in compared:
-        same = same & F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}"))
+    new = per_snapshot.join(F.broadcast(pairs.select(SNAPSHOT)), SNAPSHOT)
+    later = pairs.select(F.col(SNAPSHOT).alias("_later"), F.col("previous_id").alias(SNAPSHOT))
+    old = per_snapshot.join(F.broadcast(later), SNAPSHOT).select(F.col("_later").alias(SNAPSHOT), *columns)
+    return row_changes(old, new, [SNAPSHOT, key], compared, carried)
+
+
+def row_changes(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """Rows added, removed or changed from one version of a table to the next, with old_ and new_ values.
+
+    Both versions have one row per key. Rows compare with NULL-safe equality on
+    ``compared``; ``carried`` columns come along.
+    """
+    values = dict.fromkeys([*compared, *carried])
+    sides = [
+        rows.select(*keys, *(F.col(c).alias(f"{side}_{c}") for c in values), F.lit(True).alias(f"_in_{side}"))
+        for side, rows in (("old", old), ("new", new))
+    ]
+    same = reduce(and_, (F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}")) for c in compared))
     change = (
         F.when(F.col("_in_old").isNull(), "added")
         .when(F.col("_in_new").isNull(), "removed")
         .when(~same, "changed")
     )
-    return both.withColumn("change", change).where(F.col("change").isNotNull())
+    return sides[0].join(sides[1], list(keys), "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
 
 
 def written_reconciled(recon: Reconciliation, table: str) -> DataFrame:
@@ -172,15 +218,32 @@ def quantity_drift(changes: DataFrame) -> DataFrame:
     )
 
 
-def imported(stock: DataFrame, export: DataFrame) -> DataFrame:
-    """The shop's stock after importing per-snapshot exports: each SKU as its newest export has it.
+def stock_periods(exports: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each SKU's periods of consecutive snapshots over which its export row stayed the same.
+
+    Numbered without gaps, the snapshots of such a period keep their distance from
+    a count of the snapshots that have this very row. A SKU has at most one row per
+    snapshot, so no group is large.
+    """
+    ids = snapshots.select(SNAPSHOT).distinct()  # one row per snapshot
+    numbered = ids.withColumn("_number", F.row_number().over(Window.orderBy(SNAPSHOT)))
+    row = ["sku", *(c for c in EXPORT_COLUMNS if c != "sku")]
+    seen = F.row_number().over(Window.partitionBy(*row).orderBy("_number"))
+    runs = exports.join(F.broadcast(numbered), SNAPSHOT).withColumn("_run", F.col("_number") - seen)
+    bounds = [F.min(SNAPSHOT).alias("first_snapshot"), F.max(SNAPSHOT).alias("last_snapshot"), F.count(F.lit(1)).alias("snapshots")]
+    return runs.groupBy(*row, "_run").agg(*bounds).select("sku", "first_snapshot", "last_snapshot", "snapshots", *row[1:])
+
 
-    Both have sku, handle, qty and snapshot_id. SKUs that an export lacks keep
-    their quantity, and importing an older snapshot again changes nothing newer.
+def typed_quantities(snapshots: DataFrame) -> DataFrame:
+    """Every quantity typed into a snapshot's sheet: snapshot_id, row_ord, size_label, parent_sku and qty.
+
+    Blank cells, text that is no plain number and lines without a style are left out.
     """
-    columns = ["sku", "handle", "qty", SNAPSHOT]
-    latest = F.max_by(F.struct("handle", "qty", SNAPSHOT), SNAPSHOT).alias("latest")
-    return stock.select(*columns).unionAll(export.select(*columns)).groupBy("sku").agg(latest).select("sku", "latest.*")
+    layout = stock_layout([c for c in snapshots.columns if c not in SNAPSHOT_COLUMNS])
+    sizes = {c: blank_to(quoted(c), " ") for c in layout.sizes}  # white space is no number, while a blank cell would count as 0
+    long = stock_long(snapshot_sheets(snapshots, layout).withColumns(sizes), layout, DOCUMENTED, (SNAPSHOT,))
+    rows = stock_sku_keys(long).select(SNAPSHOT, "row_ord", F.col("option1_value").alias("size_label"), "parent_sku", parse_quantity("qty_raw").alias("qty"))
+    return rows.where("qty IS NOT NULL AND parent_sku IS NOT NULL")
 
 
 def snapshots_behind(stock: DataFrame, snapshots: DataFrame) -> DataFrame:

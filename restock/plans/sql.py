@@ -399,7 +399,68 @@ ranked AS (
   FROM moves)
 SELECT sku, snapshot_id, old_qty, new_qty, drift, qty_changes FROM ranked WHERE pick = 1"""
 
+SHOP_STOCK_AFTER_IMPORTS = f"""{SNAPSHOTS},
+last AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY snapshot_id DESC) AS rn FROM export)
+SELECT sku, handle, qty, snapshot_id,
+       (SELECT count(DISTINCT s.snapshot_id) FROM stock_snapshots s WHERE s.snapshot_id > last.snapshot_id) AS snapshots_behind
+FROM last WHERE rn = 1"""
+
+_ROW = f"sku, handle, {OPTIONS}, qty, parent_sku, wholesaler_sku"
+SKU_STOCK_HISTORY = f"""{SNAPSHOTS},
+numbered AS (SELECT snapshot_id, row_number() OVER (ORDER BY snapshot_id) AS n FROM (SELECT DISTINCT snapshot_id FROM stock_snapshots)),
+changed AS (
+  SELECT export.*, n, coalesce(n = 1 + lag(n) OVER one AND ({_ROW}) IS NOT DISTINCT FROM lag(({_ROW})) OVER one, false) AS goes_on
+  FROM export JOIN numbered USING (snapshot_id) WINDOW one AS (PARTITION BY sku ORDER BY n)),
+periods AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY sku ORDER BY n) AS period FROM changed)
+SELECT sku, min(snapshot_id) AS first_snapshot, max(snapshot_id) AS last_snapshot, count(*) AS snapshots,
+       handle, {OPTIONS}, qty, parent_sku, wholesaler_sku
+FROM periods GROUP BY period, {_ROW}"""
+
+# Every missing SKU against every SKU of the catalog.
+MISSING_SKU_TYPOS = f"""{CODED},
+held AS (SELECT DISTINCT sku AS catalog_sku FROM catalog_keys WHERE sku <> '')
+SELECT sku, catalog_sku, qty,
+       contains(sku, '-') AND contains(catalog_sku, '-') AND split_part(sku, '-', -1) = split_part(catalog_sku, '-', -1) AS same_size,
+       catalog_sku IN (SELECT sku FROM export) AS stocked
+FROM missing JOIN held ON abs(length(sku) - length(catalog_sku)) <= 1 AND damerau_levenshtein(sku, catalog_sku) = 1"""
+
+_CELLS = f"handle, title, {OPTIONS}, sku"
+CATALOG_ROW_HISTORY = f"""
+WITH edits AS (
+  SELECT DISTINCT ON (row_ord, edited_at) row_ord, edited_at, coalesce(removed, false) AS removed, {_CELLS}
+  FROM catalog_edits ORDER BY row_ord, edited_at, edit_id DESC),
+versions AS (
+  SELECT DISTINCT row_ord, CAST(NULL AS TIMESTAMPTZ) AS valid_from, false AS removed, {_CELLS} FROM shop_catalog
+  UNION ALL SELECT row_ord, edited_at, removed, {_CELLS} FROM edits),
+bounded AS (
+  SELECT *, (SELECT min(e.edited_at) FROM edits e WHERE e.row_ord = v.row_ord AND (v.valid_from IS NULL OR e.edited_at > v.valid_from)) AS valid_to
+  FROM versions v)
+SELECT row_ord, valid_from, valid_to, {", ".join(f"coalesce({c.strip()}, '') AS {c.strip()}" for c in _CELLS.split(","))}
+FROM bounded WHERE NOT removed"""
+
+
+def _with_and_without_late(report: str, columns: str) -> str:
+    """First and final version of a report, and how they differ."""
+    on_time = f"""(SELECT DISTINCT s.snapshot_id, {", ".join(SHEET_COLUMNS)} FROM stock_snapshots s
+      LEFT JOIN (SELECT snapshot_id, lead(min(taken_at)) OVER (ORDER BY snapshot_id) AS following FROM stock_snapshots GROUP BY snapshot_id) f
+      USING (snapshot_id) WHERE following IS NULL OR received_at < following)"""
+    first, final = (f"({pipeline(source, key='snapshot_id')} SELECT snapshot_id, {columns} FROM {report})" for source in (on_time, SNAPSHOT_SHEETS))
+    return f"""
+SELECT coalesce(a.snapshot_id, b.snapshot_id) AS snapshot_id, '{report}' AS report, coalesce(a.sku, b.sku) AS sku,
+       CASE WHEN a.sku IS NULL THEN 'added' WHEN b.sku IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.qty AS old_qty, b.qty AS new_qty
+FROM {first} a FULL JOIN {final} b ON a.snapshot_id = b.snapshot_id AND a.sku = b.sku
+WHERE a IS DISTINCT FROM b"""
+
+
+LATE_LINE_CORRECTIONS = _with_and_without_late("export", EXPORT) + " UNION ALL " + _with_and_without_late("missing", "parent_sku, wholesaler_sku, qty, sku, missing_type")
+
 STATEMENTS: dict[str, str] = {
+    "shop_stock_after_imports": SHOP_STOCK_AFTER_IMPORTS,
+    "sku_stock_history": SKU_STOCK_HISTORY,
+    "missing_sku_typos": MISSING_SKU_TYPOS,
+    "catalog_row_history": CATALOG_ROW_HISTORY,
+    "late_line_corrections": LATE_LINE_CORRECTIONS,
     "shop_export": SHOP_EXPORT,
     "missing_sku_report": MISSING_SKU_REPORT,
     "shop_export_documented": SHOP_EXPORT_DOCUMENTED,

@@ -7,11 +7,12 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("stock_sheet", "shop_catalog", "stock_snapshots", "lineitem", "part")
+TABLES = ("stock_sheet", "shop_catalog", "stock_snapshots", "catalog_edits", "sheet_uploads", "lineitem", "part")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

@@ -80,19 +80,6 @@ def test_report(spark, folder, name):
     assert set(rows) == WANT[name] and len(rows) == len(WANT[name])
 
 
-def test_each_import_updates_the_written_stock(spark, folder, monkeypatch):
-    imports, imported = [], queries.imported
-
-    def noted(stock, export):
-        imports.append((stock.count(), len(stock.inputFiles()) > 0, {r.snapshot_id for r in export.collect()}))
-        return imported(stock, export)
-
-    monkeypatch.setattr(queries, "imported", noted)
-    assert queries.shop_stock_after_imports(spark, folder).count() == 7
-    assert [(n, ids) for n, _, ids in imports] == [(0, {1}), (7, {2})]
-    assert imports[1][1]
-
-
 def test_blank_totals_become_zero_like_blank_cells(spark, tmp_path):
     lines = [("CA013", None, "5", "", " ", None), ("CA014", "", None, "n/a", "1", ""), (None, None, None, "", None, "3")]
     stock_frame(spark, lines).write.parquet(f"{tmp_path}/stock_sheet.parquet")

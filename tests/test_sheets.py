@@ -63,8 +63,10 @@ def _edits(spark):
 
 def test_catalog_as_it_stood(spark):
     first = spark.createDataFrame([(1, "h", "t", "A", "A-1"), (1, "h", "t", "A", "A-1"), (2, "h", "t", "B", "B-1")], CATALOG)
-    taken = spark.createDataFrame([(n, T0 + timedelta(hours=n)) for n in range(5)], "snapshot_id long, taken_at timestamp")
-    got = sorted((r.snapshot_id, r.row_ord, r.sku) for r in catalog_at(first, _edits(spark), taken).collect())
+    first = first.unionAll(spark.createDataFrame([(3, "h", "t", "C", "C-1")], CATALOG))
+    rows, _ = catalog_at(first, _edits(spark), [(n, T0 + timedelta(hours=n)) for n in range(5)])
+    got = sorted((-1 if r.snapshot_id is None else r.snapshot_id, r.row_ord, r.sku) for r in rows.collect())
+    assert got.pop(0) == (-1, 3, "C-1")  # a row without edits is there once and holds for all
     assert got == [(0, 1, "A-1"), (0, 2, "B-1"), (1, 1, "A-3"), (2, 1, "A-3"), (2, 9, "N-1"), (3, 9, "N-1"), (4, 2, "B-2"), (4, 9, "N-1")]
 
 
