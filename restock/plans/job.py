@@ -19,8 +19,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from restock.functions.text import is_blank
 from restock.operators.match import ONE_SIZE, SIZED
 from restock.operators.reconcile import export_order, missing_order, missing_report, shop_export
+from restock.operators.reshape import AS_CODED, quoted
 from restock.plans.pipeline import Reconciliation
 from restock.sources.sinks import (
     SHOP_IMPORT_HEADERS,
@@ -104,6 +106,28 @@ def match_row_count(recon: Reconciliation) -> DataFrame:
     return sized.unionByName(ones).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"))
 
 
+def stage_counts(recon: Reconciliation) -> dict[str, int]:
+    """Rows of the stages before the reconciled ones, from one pass over the sheet, one over the catalog and one over the SKUs.
+
+    These stages are never written. Counting them while the reports are written
+    would count twice whatever a lost executor makes Spark compute again.
+    """
+    one_size = quoted(recon.layout.one_size)
+    sized = F.count(F.when(is_blank(one_size), True))
+    sheet = recon.sheet.agg(F.count("*").alias("lines"), sized.alias("sized")).first()
+    ones = sheet.lines if recon.mode == AS_CODED else sheet.lines - sheet.sized
+    keys = recon.catalog_keys.groupBy(*recon.catalog_key).agg(F.count("*").alias("rows"), F.min_by("parent_sku", "row_ord").alias("parent_sku"))
+    catalog = keys.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count("*").alias("variants"), F.count_distinct("parent_sku").alias("parents")).first()
+    return {
+        "stock_lines": sheet.lines,
+        "long_rows": len(recon.layout.sizes) * sheet.sized + ones,
+        "catalog_rows": catalog.rows,
+        "variants": catalog.variants,
+        "parents": catalog.parents,
+        "joined": match_row_count(recon).first()["rows"],
+    }
+
+
 def write_sheets(export: DataFrame, missing: DataFrame, result: RunResult, qty_header: str = "qty") -> None:
     """Write both reports of one run as headed CSV, in their written order."""
     for report, table, order, headers in (
@@ -147,13 +171,7 @@ def run(
         write_sheets(written_export, written_missing, result, qty_header)
     commit_run(spark, result.committed_table, run_id)
     if audit:
-        counts = {
-            "stock_lines": recon.sheet.count(),
-            "catalog_rows": recon.catalog.count(),
-            "long_rows": recon.long.count(),
-            "variants": recon.variants.count(),
-            "parents": recon.parents.count(),
-            "joined": match_row_count(recon).first()["rows"],
+        counts = stage_counts(recon) | {
             "reconciled": reconciled_obs.get["rows"],
             "export": export_obs.get["rows"],
             "missing": missing_obs.get["rows"],

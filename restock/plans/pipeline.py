@@ -41,7 +41,7 @@ from restock.operators.reconcile import (
 )
 from restock.operators.reshape import AS_CODED, check_mode, one_size_rows, unpivot_sizes
 from restock.sources.layout import StockLayout
-from restock.sources.readers import read_catalog, read_stock
+from restock.sources.readers import LAYOUT_OPTIONS, read_catalog, read_stock
 
 
 class Reconciliation:
@@ -76,9 +76,10 @@ class Reconciliation:
         mode: str = AS_CODED,
         **options,
     ) -> Reconciliation:
-        """Read a stock sheet and a catalog stored as ``fmt`` and reconcile them."""
+        """Read a stock sheet and a catalog stored as ``fmt`` and reconcile them; ``options`` hold for both."""
         sheet, layout = read_stock(spark, stock, fmt, **options)
-        return cls(sheet, layout, read_catalog(spark, catalog, fmt), mode)
+        shared = {k: v for k, v in options.items() if k not in LAYOUT_OPTIONS}
+        return cls(sheet, layout, read_catalog(spark, catalog, fmt, **shared), mode)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, mode: str = AS_CODED) -> Reconciliation:

@@ -2,8 +2,8 @@
 
 Jobs that must write (reports, audit rows, quarantines, streaming state) put
 each run under a fresh folder of the session's checkpoint directory, which a
-cluster sets to shared storage (``spark.checkpoint.dir``). A session without one
-uses a folder of its warehouse, which all executors share as well. The library
+cluster must set to shared storage (``spark.checkpoint.dir``). A local session without
+one uses a folder of its warehouse. The library
 never removes these folders: whoever set the directory clears it once the
 results have been read.
 """
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; set under its warehouse if the session has none."""
+    """The session's checkpoint directory; set under its warehouse if a local session has none."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 

@@ -29,6 +29,9 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Options of ``read_stock`` that settle column roles; all others go to Spark's reader.
+LAYOUT_OPTIONS = ("one_size", "sizes")
+
 # Columns a snapshot row carries besides its sheet line.
 SNAPSHOT_COLUMNS = ("snapshot_id", "taken_at", "received_at")
 
@@ -112,8 +115,7 @@ def read_stock(
     spark: SparkSession, source: str, fmt: str = "parquet", **options
 ) -> tuple[DataFrame, StockLayout]:
     """Read a stock sheet and resolve its column roles from the header."""
-    layout_keys = ("one_size", "sizes")
-    layout_options = {k: options.pop(k) for k in layout_keys if k in options}
+    layout_options = {k: options.pop(k) for k in LAYOUT_OPTIONS if k in options}
     raw = load(spark, source, fmt, **options)
     layout = stock_layout(raw.columns, **layout_options)  # a bad header fails here, before any job
     return stock_sheet(with_row_ord(raw), layout), layout

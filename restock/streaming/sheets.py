@@ -11,7 +11,7 @@ checkpoint keeps a restart from running a file twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,14 +27,21 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def run_sheet_batch(
-    batch: DataFrame, batch_id: int, catalog: Callable[[], DataFrame], out: str, fmt: str, mode: str, **outputs
+    batch: DataFrame,
+    batch_id: int,
+    catalog: Callable[[], DataFrame],
+    out: str,
+    fmt: str,
+    mode: str,
+    read_options: Mapping[str, str] | None = None,
+    **outputs,
 ) -> None:
     """Reconcile the sheet file of one micro-batch (at most one path) as run ``batch_id``, with the catalog as it is now."""
     spark = batch.sparkSession
     # One path per batch (maxFilesPerTrigger=1): a single row of metadata.
     paths = [row.path for row in batch.select("path").collect()]
     for path in paths:
-        sheet, layout = read_stock(spark, path, fmt)
+        sheet, layout = read_stock(spark, path, fmt, **(read_options or {}))
         job.run(Reconciliation(sheet, layout, catalog(), mode), out, run_id=batch_id, **outputs)
 
 
@@ -51,11 +58,14 @@ def start_sheet_refresh(
     processing_time: str | None = None,
     sheets: bool = False,
     qty_header: str = "qty",
+    read_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start reconciling every sheet file that arrives in ``folder``, one file per batch.
 
     ``catalog`` is called for each file. ``sheets`` and ``qty_header`` are those
     of the batch job: whether and how both reports are written as headed CSV.
+    ``read_options`` are those of the stock reader, such as ``multiLine="false"``
+    for large CSV files without line breaks in cells.
     """
     paths = (
         spark.readStream.format("binaryFile")
@@ -67,7 +77,7 @@ def start_sheet_refresh(
     )
     writer = paths.writeStream.foreachBatch(
         lambda batch, batch_id: run_sheet_batch(
-            batch, batch_id, catalog, out, fmt, mode, sheets=sheets, qty_header=qty_header
+            batch, batch_id, catalog, out, fmt, mode, read_options, sheets=sheets, qty_header=qty_header
         )
     ).option("checkpointLocation", checkpoint)
     if available_now:

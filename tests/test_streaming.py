@@ -100,11 +100,11 @@ def test_sheet_file_stream_runs_each_file_once(spark, tmp_path):
 
     # Made-up stock takes: the first sheet has only sizes S and M.
     sheet("take1.csv", ["row_ord", "STYLE NO", "SIZE F", "S", "M", "TOTAL"], [("1", "CA013", None, "1", "1", "2")])
-    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint).awaitTermination()
+    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint, read_options={"multiLine": "false"}).awaitTermination()
     header = ["row_ord", "STYLE NO", "SIZE F", "S", "M", "L", "TOTAL"]
     sheet("take2.csv", header, [(str(i), *r) for i, r in enumerate(STOCK, start=1)])
-    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint).awaitTermination()
-    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint).awaitTermination()
+    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint, read_options={"multiLine": "false"}).awaitTermination()
+    start_sheet_refresh(spark, str(drop), lambda: catalog, out, checkpoint, read_options={"multiLine": "false"}).awaitTermination()
 
     runs = spark.read.parquet(RunResult(0, out).audit_table).select("run_id").distinct().count()
     assert runs == 2
