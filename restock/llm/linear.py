@@ -43,15 +43,17 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, at_most: int)
     """(text, label) of labelled documents: all, or the at_most with the smallest hash of their id.
 
     The chosen ids are at most at_most rows, so sending them to every task is
-    bounded. Ids or labels that are null are left out; of several labels for
-    one id the largest counts.
+    bounded; so are the documents, even if ids repeat. Ids or labels that are null
+    are left out, and so are labels other than 0 and 1; of several labels for one
+    id the larger counts.
     """
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
         .groupBy(F.col("doc_id").alias("labelled_id"))
         .agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
         .limit(at_most)
     )
     texts = docs.select(F.col("doc_id").alias("labelled_id"), "text")
-    return texts.join(F.broadcast(chosen), "labelled_id").select("labelled_id", "text", "label")
+    rows = texts.join(F.broadcast(chosen), "labelled_id").select("labelled_id", "text", "label")
+    return rows.orderBy(F.xxhash64("labelled_id"), "labelled_id", F.xxhash64("text")).limit(at_most)

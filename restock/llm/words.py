@@ -33,8 +33,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse; kept for blocks of the usual size only, so that a long text leaves nothing behind."""
+    return _usual_powers() if size <= 2 * BLOCK_BYTES else _new_powers(size)
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(2 * BLOCK_BYTES)
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def of(base: int) -> np.ndarray:
         steps = np.full(size, base, np.uint64)
         steps[0] = 1
@@ -55,15 +64,11 @@ class Block(NamedTuple):
     kind: np.ndarray
     text: np.ndarray
     sums: np.ndarray
+    inverse: np.ndarray  # powers that turn a difference of sums into a hash
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of each byte range."""
-        inverse = _powers(_room(len(self.data)))[1]
-        return mix((self.sums[end] - self.sums[start]) * inverse[start])
-
-
-def _room(size: int) -> int:
-    return max(2 * BLOCK_BYTES, 1 << (size - 1).bit_length())
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
 def blocks(texts: list[bytes], classes: np.ndarray) -> Iterator[Block]:
@@ -84,8 +89,9 @@ def blocks(texts: list[bytes], classes: np.ndarray) -> Iterator[Block]:
         kept = kind[start] > 0
         start, end = start[kept], end[kept]
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * _powers(_room(len(data)))[0][: len(data)], out=sums[1:])
-        yield Block(first, len(part), data, begin, start, end, kind[start], np.searchsorted(begin, start, "right") - 1, sums)
+        powers, inverse = _powers(len(data))
+        np.cumsum(data * powers[: len(data)], out=sums[1:])
+        yield Block(first, len(part), data, begin, start, end, kind[start], np.searchsorted(begin, start, "right") - 1, sums, inverse)
         first = last
 
 

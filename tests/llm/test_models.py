@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from restock.llm import quality, toxicity
+from restock.llm import quality, toxicity, words
+from restock.llm.linear import training_rows
 
 RANDOM = random.Random(3)
 WORDS = [a + b for a in ("mo", "ta", "ri", "ke", "lu") for b in ("ba", "do", "fen", "gil", "sar")]
@@ -47,6 +48,21 @@ def test_quality_of_held_out_texts(spark, documents):
     assert all(0 <= r.score <= 1 for r in scored) and len(scored) == 102
 
 
+def test_repeated_ids_and_odd_labels_stay_bounded(spark, documents):
+    rows = documents([(1, "a")] * 500 + [(2, "b"), (3, "c"), (4, "d")])
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 7), (4, -1), (2, 5)], "doc_id long, toxic int")
+    found = training_rows(rows, labels, "toxic", 50).collect()
+    assert len(found) == 50 and {r.label for r in found} <= {0, 1}
+    assert toxicity.score(rows, toxicity.train(rows, labels)).count() == 503
+
+
+def test_long_texts_leave_no_tables_behind():
+    (block,) = words.blocks([b"ab " * (1 << 20)], words.byte_classes(b"ab"))
+    whole, part = block.hashes(block.start, block.end), next(words.blocks([b"ab"], words.byte_classes(b"ab")))
+    assert set(whole) == set(part.hashes(part.start, part.end))
+    assert len(words._usual_powers()[0]) == 2 * words.BLOCK_BYTES
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     some = documents([(1, "a")])
