@@ -79,4 +79,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row of docs for each group of equal texts, with docs' own columns."""
-    return only(docs, merge(kept(digests(docs), "digests")).select("keep.*"))
+    marked = kept(digests(docs), "digests")
+    return only(docs, marked, merge(marked).select("keep.*"))

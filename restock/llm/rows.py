@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from restock.plans.workspace import kept
+
 KEY = ["key_a", "key_b"]
 
 
@@ -18,11 +20,17 @@ def claim() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def only(docs: DataFrame, marked: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of docs whose key is in chosen, one for each key, with docs' own columns.
 
-    Repeated rows collapse before they are shuffled, so many copies of one row
-    never meet in one task.
+    marked has the keys of all rows of docs. Whole rows only meet the keys that are
+    to go or that repeat, which are few, so where these fit into memory no text is
+    shuffled. Repeated rows collapse before they are shuffled, so many copies of one
+    row never meet in one task.
     """
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *row_key())
-    return whole.groupBy(*KEY).agg(F.first("row").alias("row")).join(chosen.select(*KEY), KEY, "left_semi").select("row.*")
+    counted = marked.groupBy(*KEY).agg((F.count("*") > 1).alias("repeats"))
+    wanted = chosen.select(*KEY, F.lit(True).alias("wanted"))
+    others = kept(counted.join(wanted, KEY, "left").where("wanted IS NULL OR repeats"), "others")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *row_key())
+    repeated = rows.join(others.where("wanted"), KEY, "left_semi").groupBy(*KEY).agg(F.first("row").alias("row"))
+    return rows.join(others, KEY, "left_anti").unionByName(repeated).select("row.*")

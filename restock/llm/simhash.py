@@ -130,4 +130,4 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row of docs for each component, that with the smallest doc_id, with docs' own columns."""
     marked = kept(fingerprints(docs, words), "fingerprints")
-    return only(docs, _grouped(marked, max_bits).select("component.*").distinct())
+    return only(docs, marked, _grouped(marked, max_bits).select("component.*").distinct())
