@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.rows import KEY, row_key
 from restock.llm.tasks import mapped
-from restock.llm.words import as_bytes, blocks, byte_classes, mix
+from restock.llm.words import Block, as_bytes, blocks, byte_classes, mix
 from restock.plans.workspace import kept
 
 CLASSES = byte_classes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
@@ -30,13 +30,25 @@ SHINGLE = 3  # words; windows of fewer words are one shingle
 FILTER_BITS = 23
 
 
-def _shingles(block, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of every run of size words within a text."""
+def _shared(length: int) -> int:
+    """Words that parts of a long text share: all that a window around a shingle can reach, on both sides."""
+    return 2 * max(1, length - 1)
+
+
+def _shingles(block: Block, words: np.ndarray, size: int, shared: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of every run of size words within a text.
+
+    Of those in words that two parts of a text share, each part has one half.
+    """
     n = max(0, len(words) - size + 1)
     h = np.full(n, size, np.uint64)
     for k in range(size):
         h = mix(h * np.uint64(31) + words[k : k + n])
     at = np.flatnonzero(block.text[:n] == block.text[size - 1 : size - 1 + n])
+    if block.continued:
+        at = at[at >= shared // 2]
+    if block.continues:
+        at = at[at < len(words) - shared // 2]
     return at, h[at]
 
 
@@ -89,14 +101,14 @@ def _may_hold(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
     return hit
 
 
-def _counted(docs: DataFrame, bits, sizes: list[int]) -> DataFrame:
+def _counted(docs: DataFrame, bits, sizes: list[int], length: int) -> DataFrame:
     """How often the documents hold each shingle that the filter lets pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for block in blocks([t.lower() for t in as_bytes(b["text"])], CLASSES):
+            for block in blocks([t.lower() for t in as_bytes(b["text"])], CLASSES, _shared(length)):
                 words = block.hashes(block.start, block.end)
-                found = np.concatenate([h[_may_hold(bits.value, h)] for s in sizes for h in [_shingles(block, words, s)[1]]])
+                found = np.concatenate([h[_may_hold(bits.value, h)] for s in sizes for h in [_shingles(block, words, s, _shared(length))[1]]])
                 shingle, times = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(times.astype(np.int64))], ["shingle", "times"])
 
@@ -110,19 +122,19 @@ def _candidates(docs: DataFrame, bits, sizes: list[int], length: int) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             n_words, places = np.zeros(b.num_rows, np.int64), [[] for _ in range(b.num_rows)]
-            for block in blocks([t.lower() for t in as_bytes(b["text"])], CLASSES):
+            for block in blocks([t.lower() for t in as_bytes(b["text"])], CLASSES, _shared(length)):
                 words = block.hashes(block.start, block.end)
                 count = np.bincount(block.text, minlength=block.texts)
-                n_words[block.first : block.first + block.texts] = count
+                n_words[block.first : block.first + block.texts] = block.before + count
                 edge = np.concatenate(([0], np.cumsum(count)))
                 for s in sizes:
-                    at, h = _shingles(block, words, s)
+                    at, h = _shingles(block, words, s, _shared(length))
                     hit = _may_hold(bits.value, h)
                     for k, shingle in zip(at[hit].tolist(), h[hit].view(np.int64).tolist(), strict=True):
                         t = block.text[k]
                         low, high = max(edge[t], k - length + 1), min(edge[t + 1], k + length)
                         around = [block.data[x:y].tobytes().decode() for x, y in zip(block.start[low:high], block.end[low:high], strict=True)]
-                        places[block.first + t].append({"at": k - edge[t], "shingle": shingle, "lead": k - low, "around": around})
+                        places[block.first + t].append({"at": block.before + k - edge[t], "shingle": shingle, "lead": k - low, "around": around})
             yield pa.RecordBatch.from_arrays([*(b[c] for c in own), pa.array(n_words), pa.array(places, pa.list_(place))], [*own, "n_words", "places"])
 
     own = ["doc_id", *KEY]
@@ -158,7 +170,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13, share
     sizes = sorted(min(SHINGLE, r["size"]) for r in cut.select(F.least("size", F.lit(SHINGLE)).alias("size")).distinct().collect())
     context = docs.sparkSession.sparkContext
     if sizes:
-        times = _counted(docs, context.broadcast(_filter(each)), sizes)
+        times = _counted(docs, context.broadcast(_filter(each)), sizes, length)
         rarity = F.struct(F.coalesce("times", F.lit(0)).alias("times"), "shingle", "offset")
         rarest = each.join(times, "shingle", "left").groupBy("item_id", "words", "size").agg(F.min(rarity).alias("rarest"))
         sought = kept(rarest.where("rarest.times > 0").select("item_id", "words", "size", "rarest.shingle", "rarest.offset"), "sought")

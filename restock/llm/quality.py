@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.linear import Ftrl, sigmoid, training_rows
 from restock.llm.tasks import mapped
-from restock.llm.words import as_bytes, blocks, byte_classes, mix
+from restock.llm.words import Block, as_bytes, blocks, byte_classes, mix
 
 BITS = 18
 SCALE = 8.0  # feature values are shares of a text's tokens, times this
@@ -26,28 +26,46 @@ SPACE = [*range(0x00, 0x21), 0x7F]
 CLASSES = byte_classes(WORD, set(range(256)) - set(WORD) - set(SPACE))
 
 
-def features(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block of texts: first text, their number, (text, feature) pairs, tokens of each text."""
-    for b in blocks(texts, CLASSES):
+def features(texts: list[bytes]) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of texts: (text, feature) pairs and the tokens of each text.
+
+    Parts of a long text share one token, which counts once but pairs with both neighbours.
+    """
+    for b in blocks(texts, CLASSES, overlap=1):
         h = b.hashes(b.start, b.end)
         pair = mix(h[:-1] * np.uint64(3) + h[1:])
         pair[h[:-1] == h[1:]] = 1
         near = b.text[:-1] == b.text[1:]
-        text = np.concatenate((b.text, b.text[1:][near]))
-        index = (np.concatenate((h, pair[near])) >> np.uint64(64 - BITS)).astype(np.int64)
-        yield b.first, b.texts, text, index, np.bincount(b.text, minlength=b.texts)
+        new = slice(int(b.continued), None)
+        text = np.concatenate((b.text[new], b.text[1:][near]))
+        index = (np.concatenate((h[new], pair[near])) >> np.uint64(64 - BITS)).astype(np.int64)
+        yield b, text, index, np.bincount(b.text[new], minlength=b.texts)
+
+
+def _counted(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each text's distinct features, how often it has them, and its number of tokens."""
+    index, count, tokens = np.zeros(0, np.int64), np.zeros(0), 0  # of a long text's parts so far
+    for b, text, found, size in features(texts):
+        key, times = np.unique(text * (1 << BITS) + found, return_counts=True)
+        cut = np.searchsorted(key, np.arange(b.texts + 1) << BITS)
+        if b.continued or b.continues:
+            index, place = np.unique(np.concatenate((index, key)), return_inverse=True)
+            count, tokens = np.bincount(place, np.concatenate((count, times))), tokens + size[0]
+            if not b.continues:
+                yield index, count, tokens
+                index, count, tokens = index[:0], count[:0], 0
+            continue
+        for t in range(b.texts):
+            own = slice(cut[t], cut[t + 1])
+            yield key[own] & ((1 << BITS) - 1), times[own], size[t]
 
 
 def fit(texts: list[bytes], labels: np.ndarray, passes: int = 3) -> np.ndarray:
     """Weights (the last one is the bias) from one update per text and pass."""
-    rows = []
-    for first, n, text, index, tokens in features(texts):
-        key, count = np.unique(text * (1 << BITS) + index, return_counts=True)
-        cut = np.searchsorted(key, np.arange(n + 1) << BITS)
-        for t in range(n):
-            own = slice(cut[t], cut[t + 1])
-            value = np.append(SCALE * count[own] / max(1, tokens[t]), 1.0)
-            rows.append((np.append(key[own] & ((1 << BITS) - 1), 1 << BITS), value, labels[first + t]))
+    rows = [
+        (np.append(index, 1 << BITS), np.append(SCALE * count / max(1, tokens), 1.0), label)
+        for (index, count, tokens), label in zip(_counted(texts), labels, strict=True)
+    ]
     model, order = Ftrl((1 << BITS) + 1, rate=0.5, l1=0.05, l2=0.1), np.random.default_rng(1)
     for _ in range(passes):
         for k in order.permutation(len(rows)):
@@ -59,11 +77,12 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 3) -> np.ndarray:
 
 def scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
     """Probability of label 1; a text without tokens gets the bias alone."""
-    out = np.empty(len(texts))
-    for first, n, text, index, tokens in features(texts):
-        dot = np.bincount(text, weights[index], minlength=n) * SCALE / np.maximum(tokens, 1)
-        out[first : first + n] = sigmoid(dot + weights[-1])
-    return out
+    dot, tokens = np.zeros(len(texts)), np.zeros(len(texts))
+    for b, text, index, size in features(texts):
+        own = slice(b.first, b.first + b.texts)
+        dot[own] += np.bincount(text, weights[index], minlength=b.texts)
+        tokens[own] += size
+    return sigmoid(dot * SCALE / np.maximum(tokens, 1) + weights[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", at_most: int = 10_000) -> np.ndarray:

@@ -4,7 +4,7 @@ A fingerprint's Hamming distances to a few fixed reference fingerprints form its
 table. Distances obey the triangle inequality, so two fingerprints within
 max_bits of each other differ by at most max_bits in every entry; pairs that
 don't are discarded before they are verified bit by bit. Tables are compared only
-within buckets: of BLOCKS bit blocks, at most max_bits differ, so the remaining
+within buckets: of several bit blocks, at most max_bits differ, so the remaining
 ones are equal and make the bucket's key. Equal fingerprints count once, whatever
 the number of copies.
 """
@@ -89,7 +89,10 @@ def _keys(bits: Column, max_bits: int, blocks: int) -> Column:
 def links(distinct: DataFrame, max_bits: int = 4, blocks: int = 6) -> DataFrame:
     """Pairs a < b of distinct fingerprints that differ in at most max_bits bits.
 
-    More blocks make smaller buckets and more rows; blocks must exceed max_bits.
+    More blocks make smaller buckets and more rows, and never change the result; they
+    must exceed max_bits. With 4 bits, 6 blocks give 15 rows a fingerprint and keys of
+    21 bits, 7 give 35 rows and 27 bits, 8 give 70 rows and 32 bits. Comparisons are
+    about rows * n * n / 2 ** (bits + 1) for n fingerprints, so 7 pay from some ten billion.
     """
     tabled = distinct.select("fingerprint", _table(F.col("fingerprint")).alias("pivots"))
     keyed = tabled.withColumn("key", F.explode(_keys(F.col("fingerprint"), max_bits, blocks)))
@@ -104,30 +107,30 @@ def links(distinct: DataFrame, max_bits: int = 4, blocks: int = 6) -> DataFrame:
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 
-def _grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+def _grouped(marked: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     """Each distinct fingerprint with the claim of its component's first row (see rows.claim)."""
     distinct = kept(marked.groupBy("fingerprint").agg(F.min(claim()).alias("first")), "distinct")
-    linked = components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = components(links(distinct, max_bits, blocks)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component")), "root").select("fingerprint", "component")
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, blocks: int = 6) -> DataFrame:
     """Every row's doc_id, fingerprint (16 hex digits) and component_id.
 
     component_id is the smallest doc_id reachable over links, the row's own
     included; null ids are passed over, so it is null only where a whole
-    component has none. An empty table gives an empty result.
+    component has none. An empty table gives an empty result. For blocks see links.
     """
     marked = kept(fingerprints(docs, words), "fingerprints")
-    return marked.join(_grouped(marked, max_bits), "fingerprint").select(
+    return marked.join(_grouped(marked, max_bits, blocks), "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component.doc_id").alias("component_id"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, blocks: int = 6) -> DataFrame:
     """One row of docs for each component, that with the smallest doc_id, with docs' own columns."""
     marked = kept(fingerprints(docs, words), "fingerprints")
-    return only(docs, _grouped(marked, max_bits).select("component.*").distinct())
+    return only(docs, _grouped(marked, max_bits, blocks).select("component.*").distinct())

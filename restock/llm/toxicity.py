@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from restock.llm.linear import Ftrl, sigmoid, training_rows
 from restock.llm.tasks import mapped
-from restock.llm.words import as_bytes, blocks, byte_classes
+from restock.llm.words import Block, as_bytes, blocks, byte_classes
 
 BITS = 20
 STEMS = (4, 5)  # bytes of a word's beginning that are features beside the word
@@ -56,9 +56,10 @@ class Sentences:
         self.features = (np.stack(hashes, 1) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _sentences(texts: list[bytes]) -> Iterator[tuple[int, int, Sentences]]:
-    for b in blocks([t.lower() for t in texts], CLASSES):
-        yield b.first, b.texts, Sentences(b)
+def _sentences(texts: list[bytes]) -> Iterator[tuple[Block, Sentences]]:
+    """Blocks and their sentences; parts of a long text share one word, and so the sentence that it is in."""
+    for b in blocks([t.lower() for t in texts], CLASSES, overlap=1):
+        yield b, Sentences(b)
 
 
 def telling(features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -79,13 +80,17 @@ def telling(features: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12) -> np.ndarray:
     """Weights (the last one is the bias) from one update per text and pass."""
     features, sentences, known = [], [], []
-    for first, n, s in _sentences(texts):
-        cut = np.searchsorted(s.text[s.of_word], np.arange(n + 1))
+    for b, s in _sentences(texts):
+        if b.continued:
+            features[-1] = np.concatenate((features[-1], s.features[1:].astype(np.int32)))
+            sentences[-1] = np.concatenate((sentences[-1], (s.of_word[1:] + sentences[-1][-1]).astype(np.int32)))
+            continue
+        cut = np.searchsorted(s.text[s.of_word], np.arange(b.texts + 1))
         for t in np.flatnonzero(np.diff(cut)):
             own = slice(cut[t], cut[t + 1])
             features.append(s.features[own].astype(np.int32))
             sentences.append((s.of_word[own] - s.of_word[cut[t]]).astype(np.int32))
-            known.append(labels[first + t])
+            known.append(labels[b.first + t])
     learnt = telling(features, np.array(known, int))
     rows = []
     for own, sentence, label in zip(features, sentences, known, strict=True):
@@ -107,11 +112,18 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12) -> np.ndarray:
 def scores(texts: list[bytes], weights: np.ndarray, threshold: float) -> tuple[np.ndarray, list[list[dict]]]:
     """Score of each text's worst sentence, and all sentences that reach the threshold."""
     out, found = np.zeros(len(texts)), [[] for _ in texts]
-    for first, _, s in _sentences(texts):
-        p = sigmoid(weights[-1] + np.bincount(s.of_word, weights[s.features].sum(1), minlength=len(s.text)))
-        np.maximum.at(out, first + s.text, p)
+    begun, so_far = 0, 0.0  # start and sum of the sentence that the next part goes on with
+    for b, s in _sentences(texts):
+        words = weights[s.features].sum(1)
+        total = np.bincount(s.of_word, words, minlength=len(s.text))
+        if b.continued:
+            s.start[0], total[0] = begun, so_far + total[0] - words[0]
+        if b.continues:
+            begun, so_far = s.start[-1], total[-1]
+        p = sigmoid(weights[-1] + total[: len(total) - b.continues])
+        np.maximum.at(out, b.first + s.text[: len(p)], p)
         for k in np.flatnonzero(p >= threshold):
-            t = first + s.text[k]
+            t = b.first + s.text[k]
             found[t].append({"sentence": texts[t][s.start[k] : s.end[k]].decode("utf-8", "replace"), "score": float(p[k])})
     return out, found
 

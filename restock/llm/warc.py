@@ -41,13 +41,15 @@ def classify(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Of pages with equal payloads of at least least_bytes bytes, that with the
     largest page_id is archived in full and the others refer to it; a page
-    without an id refers to it too. Null html is an empty payload.
+    without an id refers to it too. Null html is an empty payload. Shorter pages look
+    for nothing, so the many that are empty or alike are spread by their id and address.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     sized = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
     long = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.unhex(F.sha1("html")).alias("digest"))
     repeated = long.groupBy("digest").agg(F.max("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1")
-    joined = sized.join(repeated.drop("pages"), "digest", "left")
+    own = F.when(F.octet_length("payload") >= least_bytes, F.col("digest")).otherwise(F.unhex(F.hex(F.xxhash64("page_id", "url"))))
+    joined = sized.withColumn("sought", own).join(repeated.select(F.col("digest").alias("sought"), "first_id"), "sought", "left")
     return joined.select("page_id", "url", "payload", "digest", F.expr("if(first_id <=> page_id, null, first_id)").alias("refers_to"))
 
 

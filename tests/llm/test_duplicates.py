@@ -60,8 +60,18 @@ def test_every_pair_within_the_distance_is_linked(spark):
             flipped ^= 1 << b
         values.add(flipped)
     signed = {v - (v >> 63 << 64): v for v in values}
-    got = {(r.a, r.b) for r in simhash.links(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()}
-    assert got == {(a, b) for a in signed for b in signed if a < b and (signed[a] ^ signed[b]).bit_count() <= 4}
+    want = {(a, b) for a in signed for b in signed if a < b and (signed[a] ^ signed[b]).bit_count() <= 4}
+    for blocks in (6, 8):
+        got = simhash.links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), blocks=blocks).collect()
+        assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
+
+
+def test_large_group_of_distinct_near_copies(spark):
+    center = RANDOM.getrandbits(63)
+    values = {center} | {center ^ 1 << a ^ 1 << b for a in range(63) for b in range(a)}
+    found = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    assert found.count() == len(values) * (len(values) - 1) // 2
+    assert {(r.node, r.root) for r in components(found).collect()} == {(v, min(values)) for v in values if v > min(values)}
 
 
 def test_components_of_a_long_chain(spark):

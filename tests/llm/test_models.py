@@ -1,6 +1,7 @@
 """Learnt scores on texts held out from training."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -56,6 +57,49 @@ def test_repeated_ids_and_odd_labels_stay_bounded(spark, documents):
     assert toxicity.score(rows, toxicity.train(rows, labels)).count() == 503
 
 
+def long_texts() -> list[bytes]:
+    """Texts above the size of a block, some without sentence ends, spaces or words, among short ones."""
+    n = 3 * words.BLOCK_BYTES
+    own = [prose(9) for _ in range(n // 60)]
+    texts = ["", own[0], " ".join(own), "a", "\n".join(own).replace(".", ""), "x" * n + " mota mota, " * 9, " " * n, prose(4), "ba, do" * (n // 6)]
+    return [t.encode() for t in texts]
+
+
+def whole(texts, classes, overlap=0):
+    return words.blocks(texts, classes)
+
+
+def test_parts_of_long_texts_give_the_scores_of_whole_ones(monkeypatch):
+    texts, random = long_texts(), np.random.default_rng(2)
+    good, bad = random.normal(0, 1, (1 << quality.BITS) + 1), random.normal(-0.3, 1, (1 << toxicity.BITS) + 1)
+    labels = np.arange(len(texts)) % 2
+
+    def results():
+        scored, offending = toxicity.scores(texts, bad, 0.9)
+        counted = [(i.tolist(), n.tolist(), int(size)) for i, n, size in quality._counted(texts)]
+        found = [[s["sentence"] for s in own] for own in offending]
+        return (counted, found), (quality.scores(texts, good), scored, toxicity.fit(texts, labels, 1))
+
+    same, near = results()
+    monkeypatch.setattr(quality, "blocks", whole)
+    monkeypatch.setattr(toxicity, "blocks", whole)
+    want_same, want_near = results()
+    assert same == want_same
+    assert all(np.allclose(a, b) for a, b in zip(near, want_near, strict=True))
+
+
+def test_memory_does_not_follow_a_long_text():
+    text = [(prose(2000) + "\n").encode() * 2000]
+    assert len(text[0]) > 15 << 20
+    good, bad = np.zeros((1 << quality.BITS) + 1, np.float32), np.full((1 << toxicity.BITS) + 1, -1, np.float32)
+    tracemalloc.start()
+    quality.scores(text, good)
+    toxicity.scores(text, bad, 0.3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(text[0]) + (120 << 20)
+
+
 def test_long_texts_leave_no_tables_behind():
     (block,) = words.blocks([b"ab " * (1 << 20)], words.byte_classes(b"ab"))
     whole, part = block.hashes(block.start, block.end), next(words.blocks([b"ab"], words.byte_classes(b"ab")))

@@ -32,6 +32,15 @@ def test_contamination(spark, documents):
     assert sorted(r.doc_id for r in clean.collect()) == sorted(i for i, w in want.items() if not w[3])
 
 
+def test_passages_anywhere_in_a_long_text(spark, documents):
+    items = [(1, prose(13)), (2, "rare pair"), (3, prose(20))]
+    long = " ".join(f"{RANDOM.choice(items)[1]} {prose(RANDOM.randint(0, 9))}" for _ in range(40_000))
+    rows = [(1, long), (2, "short"), (3, "word " * 500_000 + items[0][1])]
+    assert len(long) > 2 << 20
+    found = decontamination.contamination(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in found} == contamination(rows, items)
+
+
 def test_contamination_of_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.contamination(documents([(1, "a b"), (2, None)]), none).collect()
