@@ -23,7 +23,7 @@ def _toward_least(links: DataFrame, upward_only: bool) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node with a link to another; root is the least node reachable.
+    """(node, root) for every node that reaches a lesser one; root is the least node reachable.
 
     links has columns a and b, in any direction, repeats and loops allowed.
     Alternates the two star steps until nothing moves: each keeps all
