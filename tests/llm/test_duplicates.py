@@ -69,9 +69,33 @@ def test_every_pair_within_the_distance_is_linked(spark):
 def test_large_group_of_distinct_near_copies(spark):
     center = RANDOM.getrandbits(63)
     values = {center} | {center ^ 1 << a ^ 1 << b for a in range(63) for b in range(a)}
-    found = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
-    assert found.count() == len(values) * (len(values) - 1) // 2
-    assert {(r.node, r.root) for r in components(found).collect()} == {(v, min(values)) for v in values if v > min(values)}
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for part in (20_000, 150):
+        found = simhash.links(table, part=part)
+        assert found.where("bit_count(a ^ b) > 4 OR a >= b").count() == 0
+        assert {(r.node, r.root) for r in components(found).collect()} == {(v, min(values)) for v in values if v > min(values)}
+    assert simhash.links(table, crowd=2).count() < 15 * len(values)  # a link for each bucket that a fingerprint is in; all pairs would be 1.9 million
+
+
+def test_crowded_buckets_connect_what_all_pairs_connect(spark):
+    values = {RANDOM.getrandbits(64) for _ in range(3)}
+    for _ in range(400):
+        flipped = RANDOM.choice(sorted(values))
+        for b in RANDOM.sample(range(64), RANDOM.randint(3, 7)):
+            flipped ^= 1 << b
+        values.add(flipped)
+    signed = {v - (v >> 63 << 64): v for v in values}
+    root = {v: v for v in signed}
+    for a in sorted(signed):
+        for b in signed:
+            if root[a] != root[b] and (signed[a] ^ signed[b]).bit_count() <= 4:
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = {v: new if r == old else r for v, r in root.items()}
+    assert 10 < len(set(root.values())) < len(root) - 10
+    table = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    for part in (20_000, 3):
+        found = components(simhash.links(table, crowd=2, part=part)).collect()
+        assert {r.node: r.root for r in found} == {v: r for v, r in root.items() if v != r}
 
 
 def test_components_of_a_long_chain(spark):
