@@ -5,6 +5,9 @@ neighbours swapped) only if they are equal once at most one character is left ou
 each. So every SKU is listed under itself and under each text that leaves one character
 out, and only SKUs that meet there are compared: by the places of the characters left
 out, not letter by letter.
+
+The listed SKUs are many times larger than the files they are read from, by which Spark
+would choose to collect and broadcast them; the joins ask for a merge instead.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def one_slip_apart(skus: DataFrame, others: DataFrame) -> DataFrame:
     one_more = (at == 0) != (to == 0)
     replaced = (at == to) & (at > 0)
     swapped = (F.abs(at - to) == 1) & (at > 0) & (to > 0) & (F.col("a.letter") == F.col("b.letter"))
-    pairs = a.join(b, (F.col("a.rest") == F.col("b.rest")) & (one_more | replaced | swapped) & (F.col("sku") != F.col("other")))
+    pairs = a.join(b.hint("merge"), (F.col("a.rest") == F.col("b.rest")) & (one_more | replaced | swapped) & (F.col("sku") != F.col("other")))
     return pairs.select("sku", "other").distinct().where(F.levenshtein("sku", "other") <= 2)  # rules out hashes that are equal by chance
 
 
@@ -50,6 +53,6 @@ def missing_sku_typos(missing: DataFrame, catalog_keys: DataFrame, export: DataF
     dashed = F.contains("sku", F.lit("-")) & F.contains("other", F.lit("-"))
     same_size = dashed & (F.substring_index("sku", "-", -1) == F.substring_index("other", "-", -1))
     stocked = export.select(F.col("sku").alias("other"), F.lit(True).alias("stocked"))
-    return pairs.join(missing.select("sku", "qty"), "sku").join(stocked, "other", "left").select(
+    return pairs.join(missing.select("sku", "qty").hint("merge"), "sku").join(stocked.hint("merge"), "other", "left").select(
         "sku", F.col("other").alias("catalog_sku"), "qty", same_size.alias("same_size"), F.coalesce("stocked", F.lit(False)).alias("stocked")
     )

@@ -1,8 +1,11 @@
-"""Quantity drift over a change set built for the test, checked by hand and by brute force."""
+"""Change sets, quantity drift, arrivals and typos over rows built for the test, checked by hand and by brute force."""
+
+from datetime import datetime
 
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from restock.plans.snapshots import quantity_drift
+from restock.operators.typos import missing_sku_typos
+from restock.plans.snapshots import arrival_audit, changes_between_snapshots, previous_snapshots, quantity_drift
 
 CHANGES = StructType([
     StructField("snapshot_id", LongType()),
@@ -50,3 +53,16 @@ def test_drift_of_a_hot_sku_equals_brute_force(spark):
     frame = spark.createDataFrame(rows, CHANGES).repartition(8)
     got = {r["sku"]: tuple(r)[1:] for r in quantity_drift(frame).collect()}
     assert got == want
+
+
+SHEETS = "snapshot_id bigint, sku string, qty double, missing_type string"
+
+
+
+
+def test_typos_broadcast_no_listed_skus(spark):
+    missing = spark.createDataFrame([("AB1-S", 2.0)], "sku string, qty double")
+    held = spark.createDataFrame([("AB2-S",), ("XY-S",)], "sku string")
+    found = missing_sku_typos(missing, held, held)
+    assert [tuple(r) for r in found.collect()] == [("AB1-S", "AB2-S", 2.0, True, True)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
