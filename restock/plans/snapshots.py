@@ -132,19 +132,30 @@ def changes_between_snapshots(
     compared: Sequence[str],
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows added, removed or changed from each snapshot's predecessor to it.
+    """Rows added, removed or changed from each snapshot's predecessor to it, with old_ and new_ values.
 
-    ``per_snapshot`` holds one row per (snapshot_id, key). Rows compare with
-    NULL-safe equality on ``compared``; ``carried`` columns come from the later
-    snapshot's row.
+    ``previous`` comes from ``previous_snapshots``. ``per_snapshot`` holds one row
+    per (snapshot_id, key). Rows compare with NULL-safe equality on ``compared``;
+    ``carried`` columns come along. A key's rows stand in a line by snapshot, each next
+    to the one before and after it, so every row is sent to another task only once.
     """
-    pairs = previous.where(F.col("previous_id").isNotNull())
-    columns = [c for c in per_snapshot.columns if c != SNAPSHOT]
+    values = list(dict.fromkeys([*compared, *carried]))
+    following = previous.where("previous_id IS NOT NULL").select(F.col("previous_id").alias(SNAPSHOT), F.col(SNAPSHOT).alias("_following"))
     # One row per snapshot: sent to every task, so that no data row is shuffled on its snapshot alone.
-    new = per_snapshot.join(F.broadcast(pairs.select(SNAPSHOT)), SNAPSHOT)
-    later = pairs.select(F.col(SNAPSHOT).alias("_later"), F.col("previous_id").alias(SNAPSHOT))
-    old = per_snapshot.join(F.broadcast(later), SNAPSHOT).select(F.col("_later").alias(SNAPSHOT), *columns)
-    return row_changes(old, new, [SNAPSHOT, key], compared, carried)
+    around = previous.where(F.col(SNAPSHOT).isNotNull()).join(following, SNAPSHOT, "left")
+    rows = per_snapshot.select(SNAPSHOT, key, F.struct(*values).alias("_new")).join(F.broadcast(around), SNAPSHOT)
+    line = Window.partitionBy(key).orderBy(SNAPSHOT)
+    old = F.when(F.lag(SNAPSHOT).over(line) == F.col("previous_id"), F.lag("_new").over(line))
+    gone = F.col("_following").isNotNull() & ~F.coalesce(F.lead(SNAPSHOT).over(line) == F.col("_following"), F.lit(False))
+    rows = rows.select("*", old.alias("_old"), gone.alias("_gone"))
+    same = reduce(and_, (F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")) for c in compared))
+    came = F.when(F.col("_old").isNull(), "added").when(~same, "changed")
+    here = F.struct(F.col(SNAPSHOT).alias("at"), F.when(F.col("previous_id").isNotNull(), came).alias("change"), "_old", "_new")
+    left = F.struct(F.col("_following").alias("at"), F.when(F.col("_gone"), "removed").alias("change"), F.col("_new").alias("_old"), F.lit(None).cast(rows.schema["_new"].dataType).alias("_new"))
+    found = rows.select(key, F.inline(F.array(here, left))).where("change IS NOT NULL")
+    return found.select(
+        F.col("at").alias(SNAPSHOT), key, *(F.col(f"_{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in values), "change"
+    )
 
 
 def row_changes(

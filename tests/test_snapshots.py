@@ -58,6 +58,16 @@ def test_drift_of_a_hot_sku_equals_brute_force(spark):
 SHEETS = "snapshot_id bigint, sku string, qty double, missing_type string"
 
 
+def test_changes_over_gaps_send_each_row_once(spark):
+    # A leaves and comes back, B changes, C stays: snapshot ids have a gap.
+    rows = [(1, "A", 1.0, "SKU"), (5, "B", None, "SKU"), (1, "B", 2.0, "SKU"), (1, "C", 3.0, None), (5, "C", 3.0, None), (6, "C", 3.0, None), (6, "A", 1.0, "SKU")]
+    table = spark.createDataFrame(rows, SHEETS)
+    changes = changes_between_snapshots(table, previous_snapshots(table), "sku", ["qty", "missing_type"])
+    got = {(r.snapshot_id, r.sku, r.change, r.old_qty, r.new_qty) for r in changes.collect()}
+    assert got == {(5, "A", "removed", 1.0, None), (5, "B", "changed", 2.0, None), (6, "B", "removed", None, None), (6, "A", "added", None, 1.0)}
+    assert changes.count() == 4
+    assert "FullOuter" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
 
 
 def test_typos_broadcast_no_listed_skus(spark):
