@@ -452,7 +452,7 @@ def late_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Typed quantities far outside what their style had in earlier snapshots."""
-    quantities = typed_quantities(_snapshots(spark, folder))
+    quantities = kept(typed_quantities(_snapshots(spark, folder)), "quantities")  # read three times below
     sketches = kept(outliers.style_sketches(quantities, "snapshot_id"), "sketches")
     limits = kept(outliers.style_limits(sketches, "snapshot_id"), "limits")
     return outliers.unusual(quantities, limits, "snapshot_id", ["row_ord", "size_label"])
