@@ -22,7 +22,7 @@ from restock.sources.layout import StockLayout
 VARIANT = ("handle", "sku", *OPTION_COLUMNS)
 
 
-def _endings(layout: StockLayout) -> Column:
+def size_endings(layout: StockLayout) -> Column:
     """What the SKUs of each size end with, in the sizes' order."""
     return F.array(*(F.rtrim(F.upper(F.lit(f"-{label}")), F.lit(WHITESPACE)) for label in layout.labels))
 
@@ -48,7 +48,7 @@ def variants_per_style(variants: DataFrame, layout: StockLayout, contested: Data
     latest = top_row_of_each(variants, own, catalogs, ["sku"], [F.col("row_ord").desc()])
     latest = latest.join(contested.select("sku").distinct().withColumn("contested", F.lit(True)), "sku", "left")
     cuts = F.filter(
-        F.transform(_endings(layout), lambda end, i: F.struct((i + 1).alias("size_pos"), end.alias("end"))),
+        F.transform(size_endings(layout), lambda end, i: F.struct((i + 1).alias("size_pos"), end.alias("end"))),
         lambda cut: F.endswith("sku", cut["end"]),
     )
     cut = latest.select("*", F.inline(cuts)).withColumn("_style", F.expr("left(sku, length(sku) - length(end))"))
@@ -94,7 +94,7 @@ def sized_by_style(
         rows = rows.where("_style IS NOT NULL")
         sizes = F.filter(sizes, lambda pos: ~(quantity(pos) <= 0))
     none = F.lit(None).cast("string")
-    endings = _endings(layout)
+    endings = size_endings(layout)
     unknown = F.transform(
         F.array_except(sizes, F.transform("_variants", lambda v: v["size_pos"])),
         lambda pos: F.struct(

@@ -25,6 +25,7 @@ from restock.operators.dedup import CATALOG_KEY, catalog_dedup, first_variant
 from restock.operators.keys import catalog_sku_keys, stock_sku_keys
 from restock.operators.match import (
     ONE_SIZE,
+    RECONCILED_COLUMNS,
     SIZED,
     branch_split,
     conform,
@@ -32,6 +33,7 @@ from restock.operators.match import (
     match_status,
     match_variant,
 )
+from restock.operators.products import reported_rows, reports_by_product
 from restock.operators.reconcile import (
     RANK_COLUMNS,
     missing_report,
@@ -165,12 +167,19 @@ class Reconciliation:
     @cached_property
     def ranked(self) -> DataFrame:
         """The reconciled rows that a report may show, with what decided for them, to merge with those of other lines."""
+        return self.reportable.select(*self.keep, *RECONCILED_COLUMNS, *RANK_COLUMNS)
+
+    @cached_property
+    def reportable(self) -> DataFrame:
+        """``ranked``, and where it comes at no cost ``parent_known``, which spares the missing report a join."""
+        if self.mode == AS_CODED and reports_by_product(self.layout):
+            return reported_rows(self.sheet, self.layout, self.variants, self.parents, self.keep, self.catalogs)
         return self._ranked(stocked=True)
 
     @cached_property
     def reported(self) -> DataFrame:
         """The reconciled rows that a report may show: without SKUs neither in the catalog nor in stock."""
-        return self.ranked.drop(*RANK_COLUMNS)
+        return self.reportable.drop(*RANK_COLUMNS).select(*self.keep, *RECONCILED_COLUMNS)
 
     @cached_property
     def export(self) -> DataFrame:
@@ -178,4 +187,4 @@ class Reconciliation:
 
     @cached_property
     def missing(self) -> DataFrame:
-        return missing_report(self.reported, self.mode, self.parents, self.keep)
+        return missing_report(self.reportable, self.mode, self.parents, self.keep)
