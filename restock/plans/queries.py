@@ -50,7 +50,6 @@ from restock.plans.snapshots import (
     snapshot_reconciliation,
     stock_periods,
     typed_quantities,
-    written_reconciled,
 )
 from restock.plans.workspace import fresh_path, kept
 from restock.sources.layout import catalog_layout_frame, stock_layout, stock_layout_frame
@@ -458,28 +457,27 @@ def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.unusual(quantities, limits, "snapshot_id", ["row_ord", "size_label"])
 
 
-def _backfill(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _backfill(spark: SparkSession, folder: str) -> tuple[Reconciliation, DataFrame]:
     snapshots = _snapshots(spark, folder)
-    recon = snapshot_reconciliation(snapshots, catalog_read(spark, folder))
-    return written_reconciled(recon, fresh_path(spark, "backfill")), snapshots
+    return snapshot_reconciliation(snapshots, catalog_read(spark, folder)), snapshots
 
 
 def export_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows added, removed or changed from each snapshot to the next."""
-    reconciled, snapshots = _backfill(spark, folder)
-    return export_changes(reconciled, snapshots)
+    recon, snapshots = _backfill(spark, folder)
+    return export_changes(recon.export, snapshots)
 
 
 def export_quantity_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU, the largest swing of exported quantity from one snapshot to the next."""
-    reconciled, snapshots = _backfill(spark, folder)
-    return quantity_drift(export_changes(reconciled, snapshots))
+    recon, snapshots = _backfill(spark, folder)
+    return quantity_drift(export_changes(recon.export, snapshots))
 
 
 def missing_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Missing SKUs added, resolved or changed from each snapshot to the next."""
-    reconciled, snapshots = _backfill(spark, folder)
-    return missing_changes(reconciled, snapshots)
+    recon, snapshots = _backfill(spark, folder)
+    return missing_changes(recon.missing, snapshots)
 
 
 def snapshot_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,6 @@ from restock.functions.text import blank_to, parse_quantity
 from restock.operators.dedup import top_row
 from restock.operators.keys import stock_sku_keys
 from restock.operators.match import EXPORT_COLUMNS
-from restock.operators.reconcile import missing_report, shop_export
 from restock.operators.reshape import AS_CODED, DOCUMENTED, quoted, stock_long
 from restock.plans.pipeline import Reconciliation
 from restock.sources.layout import ROW_ORD, stock_layout
@@ -131,20 +130,23 @@ def changes_between_snapshots(
     key: str,
     compared: Sequence[str],
     carried: Sequence[str] = (),
+    group: str | None = None,
 ) -> DataFrame:
     """Rows added, removed or changed from each snapshot's predecessor to it, with old_ and new_ values.
 
     ``previous`` comes from ``previous_snapshots``. ``per_snapshot`` holds one row
     per (snapshot_id, key). Rows compare with NULL-safe equality on ``compared``;
     ``carried`` columns come along. A key's rows stand in a line by snapshot, each next
-    to the one before and after it, so every row is sent to another task only once.
+    to the one before and after it, so every row is sent to another task only once: not
+    at all if the rows of each ``group``, a column that follows from the key, are already together.
     """
     values = list(dict.fromkeys([*compared, *carried]))
     following = previous.where("previous_id IS NOT NULL").select(F.col("previous_id").alias(SNAPSHOT), F.col(SNAPSHOT).alias("_following"))
     # One row per snapshot: sent to every task, so that no data row is shuffled on its snapshot alone.
     around = previous.where(F.col(SNAPSHOT).isNotNull()).join(following, SNAPSHOT, "left")
-    rows = per_snapshot.select(SNAPSHOT, key, F.struct(*values).alias("_new")).join(F.broadcast(around), SNAPSHOT)
-    line = Window.partitionBy(key).orderBy(SNAPSHOT)
+    line_key = [group, key] if group else [key]
+    rows = per_snapshot.select(SNAPSHOT, *line_key, F.struct(*values).alias("_new")).join(F.broadcast(around), SNAPSHOT)
+    line = Window.partitionBy(*line_key).orderBy(SNAPSHOT)
     old = F.when(F.lag(SNAPSHOT).over(line) == F.col("previous_id"), F.lag("_new").over(line))
     gone = F.col("_following").isNotNull() & ~F.coalesce(F.lead(SNAPSHOT).over(line) == F.col("_following"), F.lit(False))
     rows = rows.select("*", old.alias("_old"), gone.alias("_gone"))
@@ -180,24 +182,10 @@ def row_changes(
     return sides[0].join(sides[1], list(keys), "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
 
 
-def written_reconciled(recon: Reconciliation, table: str) -> DataFrame:
-    """Write the reconciled rows of every snapshot that a report may show to ``table`` once and read them back.
-
-    Change sets compare each snapshot with its predecessor, so every
-    snapshot's rows are read twice; reading a written table keeps the
-    reconciliation itself to one pass.
-    """
-    spark = recon.sheet.sparkSession
-    recon.reported.write.mode("overwrite").partitionBy(SNAPSHOT).parquet(table)
-    back = spark.read.parquet(table)
-    return back.select(F.col(SNAPSHOT).cast("bigint").alias(SNAPSHOT), *[c for c in back.columns if c != SNAPSHOT])
-
-
-def export_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
+def export_changes(export: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Upserts for the shop: export SKUs added, removed or changed per snapshot."""
     compared = [c for c in EXPORT_COLUMNS if c != "sku"]
-    export = shop_export(reconciled, (SNAPSHOT,))
-    diff = changes_between_snapshots(export, previous_snapshots(snapshots), "sku", compared)
+    diff = changes_between_snapshots(export, previous_snapshots(snapshots), "sku", compared, group="parent_sku")
     return diff.select(
         SNAPSHOT, "sku", "change", F.col("old_qty"), F.col("new_qty")
     )
@@ -264,11 +252,10 @@ def snapshots_behind(stock: DataFrame, snapshots: DataFrame) -> DataFrame:
     return stock.join(F.broadcast(newer), SNAPSHOT).select("sku", "handle", "qty", SNAPSHOT, "snapshots_behind")
 
 
-def missing_changes(reconciled: DataFrame, snapshots: DataFrame) -> DataFrame:
+def missing_changes(missing: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Missing SKUs newly missing, resolved or changed per snapshot."""
-    missing = missing_report(reconciled, keep=(SNAPSHOT,))
     diff = changes_between_snapshots(
-        missing, previous_snapshots(snapshots), "sku", ["qty", "missing_type"]
+        missing, previous_snapshots(snapshots), "sku", ["qty", "missing_type"], group="parent_sku"
     )
     return diff.select(
         SNAPSHOT, "sku", "change", "old_qty", "new_qty",
