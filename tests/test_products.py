@@ -1,10 +1,14 @@
 """Reports worked out product by product: the rows of the full match, and no stock row sent on after it has met its catalog."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from restock import Reconciliation
 from restock.operators.products import reports_by_product
-from restock.plans.snapshots import SNAPSHOT, stock_periods
+from restock.operators.reconcile import missing_report
+from restock.plans.corrections import PublishedReports
+from restock.plans.snapshots import SNAPSHOT, edited_parents, row_changes, stock_periods
 from restock.sources.layout import stock_layout
 from restock.sources.readers import catalog_table
 
@@ -45,3 +49,34 @@ def test_stock_periods_send_no_export_row_between_tasks(spark):
         assert sent[0] == sent[1] and "handle" in plans[1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_missing_report_joins_nothing_where_parents_are_known(spark):
+    recon = _recon(spark)
+    typed, joined = missing_report(recon.reportable, keep=(SNAPSHOT,)), missing_report(recon.reported, keep=(SNAPSHOT,))
+    assert typed.exceptAll(joined).count() == joined.exceptAll(typed).count() == 0 < typed.count()
+    assert "Join" not in typed._jdf.queryExecution().optimizedPlan().toString().split("Union")[0]
+
+
+def test_corrections_are_listed_without_the_first_reports(spark, tmp_path):
+    whole = _recon(spark)
+    early, late = (Reconciliation(whole.sheet.where(own), whole.layout, whole.catalog, keep=(SNAPSHOT,)) for own in ("row_ord % 3 > 0", "row_ord % 3 = 0"))
+    reports = PublishedReports(spark, str(tmp_path / "published"))
+    reports.publish(early)
+    reports.correct(late, 1)
+    found = reports.corrections()
+    scans = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and all(" > 0)" in line and " = 0)" not in line for line in scans)
+    for name, first, last in (("export", early.export, whole.export), ("missing", early.missing, whole.missing)):
+        changes = row_changes(first, last, [SNAPSHOT, "sku"], [c for c in first.columns if c not in (SNAPSHOT, "sku")])
+        columns = [SNAPSHOT, "sku", "change", "old_qty", "new_qty"]
+        got, want = found.where(F.col("report") == name).select(columns), changes.select(columns)
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 < got.count()
+
+
+def test_edits_reach_the_parents_that_share_a_catalog_key(spark):
+    names = ["row_ord", "handle", "title", "option1_value", "sku"]
+    rows = [(1, "h", "T", "S", "A-S"), (2, "h", "T", "S", "B-S"), (3, "i", "T", "S", "C-S"), (4, "j", "T", "S", "D-S")]
+    catalog = spark.createDataFrame(rows, names)
+    edits = spark.createDataFrame([(1, datetime(2026, 1, 1), 1, "i", "T", "S", "E-S", False)], ["edit_id", "edited_at", *names, "removed"])
+    assert sorted(r[0] for r in edited_parents(catalog, edits).collect()) == ["A", "B", "C", "E"]
