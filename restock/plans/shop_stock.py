@@ -44,8 +44,9 @@ class ShopStock:
         touched = F.broadcast(new.select("bucket").distinct())  # at most one row per bucket
         held = self._rows().where(F.col("version") < version).join(touched, "bucket", "left_semi").select(*COLUMNS, "bucket")
         latest = F.max_by(F.struct("handle", "qty", SNAPSHOT), SNAPSHOT).alias("latest")
-        merged = held.unionAll(new).groupBy("bucket", "sku").agg(latest).select("sku", "latest.*", F.lit(version).cast("bigint").alias("version"), "bucket")
+        # Sent by bucket once, to be merged and written there.
+        merged = held.unionAll(new).repartition("bucket").groupBy("bucket", "sku").agg(latest).select("sku", "latest.*", F.lit(version).cast("bigint").alias("version"), "bucket")
         (
-            merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("version", "bucket").parquet(self.folder)
         )
