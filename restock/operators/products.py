@@ -1,19 +1,23 @@
 """Reconciled rows for the reports, with every product's stock and catalog rows in one place.
 
-All candidates of a SKU have its parent. So the stock lines are reduced to a row per
-style, meet the catalog in the task that their parent's hash names, and are never sent
-on: each step here, and those that callers add per parent or SKU, finds its rows there.
+All candidates of a SKU have its parent. So stock and catalog rows are sent once, to
+the task that their parent's hash names: each step here, and those that callers add per
+parent or SKU, finds its rows there. Lines of one style are combined before they are
+sent, so that a style on many lines doesn't burden its task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.text import WHITESPACE, blank_to, is_blank, normalise_sku, parent_sku, parse_quantity, strip_note
-from restock.operators.dedup import top_row_of_each
+from restock.operators.dedup import first_variant, top_row_of_each
 from restock.operators.match import BOTH, MISSING, ONE_SIZE, OPTION_COLUMNS, SIZED
 from restock.operators.reshape import quoted
 from restock.operators.styles import VARIANT, endings_overlap, size_endings
@@ -30,8 +34,38 @@ def _number(cell: str) -> Column:
     return F.coalesce(parse_quantity(blank_to(quoted(cell), "0")), F.lit(float("nan")))
 
 
+def combining(keys: Sequence[str], best: str, largest: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: one row per keys and batch, with the greatest ``best`` struct and the largest of each number, NaN above all."""
+
+    def ranks(numbers: pa.Array) -> pa.Array:
+        """Whole numbers in the order of the given ones, where Arrow's own maximum would skip NaN."""
+        bits = np.where(np.isnan(x := numbers.fill_null(0).to_numpy(zero_copy_only=False)), np.nan, x).view(np.int64)
+        return pa.array(np.where(bits < 0, bits ^ np.int64(2**63 - 1), bits), mask=numbers.is_null().to_numpy(zero_copy_only=False))
+
+    def numbers(ranks: pa.Array) -> pa.Array:
+        bits = ranks.fill_null(0).to_numpy(zero_copy_only=False)
+        return pa.array(np.where(bits < 0, bits ^ np.int64(2**63 - 1), bits).view(np.float64), mask=ranks.is_null().to_numpy(zero_copy_only=False), from_pandas=False)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            fields = b[best].flatten()
+            order = pa.table([ranks(f) if pa.types.is_floating(f.type) else f for f in fields], [str(i) for i in range(len(fields))])
+            order = pc.sort_indices(order, sort_keys=[(c, "ascending") for c in order.column_names], null_placement="at_start")
+            rows = pa.table({**{k: b[k] for k in keys}, **{c: ranks(b[c]) for c in largest}}).take(order)
+            rows = rows.append_column(best, pc.if_else(b[best].is_valid().take(order), order, None))
+            found = rows.group_by(list(keys), use_threads=False).aggregate([(best, "last"), *((c, "max") for c in largest)]).combine_chunks()
+            if found.num_rows == b.num_rows:
+                yield b
+            elif found.num_rows:
+                whole = {c: found[c].combine_chunks() for c in found.column_names}
+                columns = {**{k: whole[k] for k in keys}, best: b[best].take(whole[f"{best}_last"]), **{c: numbers(whole[f"{c}_max"]) for c in largest}}
+                yield pa.RecordBatch.from_arrays([columns[c] for c in b.schema.names], schema=b.schema)
+
+    return run
+
+
 def stock_per_style(sheet: DataFrame, layout: StockLayout, keep: Sequence[str]) -> DataFrame:
-    """Per parent and style, the largest quantity of each size and the best one-size row; lines without a style are left out."""
+    """Per parent and style, the largest quantity of each size and the best one-size row, by parent; lines without a style are left out."""
     style = quoted(layout.style)
     names = [f"_{i}" for i in range(len(layout.sizes))]
     lines = sheet.where(~is_blank(style)).select(
@@ -48,12 +82,15 @@ def stock_per_style(sheet: DataFrame, layout: StockLayout, keep: Sequence[str])
     sized = F.struct(F.col("_own").alias("parent_sku"), F.col("_name").alias("_style"), F.when(together, F.col("_line_one")).alias("_one"), *names)
     alone = F.struct(F.col("_ones").alias("parent_sku"), F.lit(None).cast("string").alias("_style"), one, *(F.lit(None).cast("double").alias(n) for n in names))
     parts = F.when(F.col("_sized") & together, F.array(sized)).when(F.col("_sized"), F.array(sized, alone)).otherwise(F.array(alone))
-    largest = lines.select(*keep, F.inline(parts)).groupBy("parent_sku", "_style", *keep).agg(*(F.max(c).alias(c) for c in ("_one", *names)))
+    keys = ["parent_sku", "_style", *keep]
+    styles = lines.select(*keep, F.inline(parts))
+    styles = styles.mapInArrow(combining(keys, "_one", names), styles.schema).repartition("parent_sku")
+    largest = styles.groupBy(*keys).agg(*(F.max(c).alias(c) for c in ("_one", *names)))
     return largest.select("parent_sku", "_style", *keep, "_one", F.when(F.col(names[0]).isNotNull(), F.array(*names)).alias("_quantities"))
 
 
 def reported_rows(
-    sheet: DataFrame, layout: StockLayout, variants: DataFrame, parents: DataFrame, keep: Sequence[str] = (), catalogs: Column | None = None
+    sheet: DataFrame, layout: StockLayout, variants: DataFrame, keep: Sequence[str] = (), catalogs: Column | None = None
 ) -> DataFrame:
     """The reconciled rows, as coded, that a report may show, with what decided for them.
 
@@ -70,11 +107,16 @@ def reported_rows(
         return rows
 
     row = F.struct("size_pos", "_style", *own, F.col("row_ord").alias("catalog_row_ord"), *VARIANT)
-    latest = top_row_of_each(catalog(variants).where("_style IS NOT NULL"), own, catalogs, ["sku"], [F.col("row_ord").desc()])
-    held = latest.select("parent_sku", "_style", row.alias("_variant"))
+    if not own:
+        variants = variants.repartition("parent_sku")  # sent once for both uses
+    latest = top_row_of_each(variants, own, catalogs, ["parent_sku", "sku"], [F.col("row_ord").desc()])
+    parents = first_variant(variants, own, catalogs)
+    if own:
+        latest, parents = latest.repartition("parent_sku"), parents.repartition("parent_sku")
+    held = catalog(latest).select("parent_sku", "_style", F.when(F.col("_style").isNotNull(), row).alias("_variant"))
     first = catalog(parents).select("parent_sku", row.alias("_first"))
     stock = stock_per_style(sheet, layout, keep).withColumn("_stock", F.lit(True))
-    rows = stock.unionByName(held, True).unionByName(first, True).repartition("parent_sku")
+    rows = stock.unionByName(held, True).unionByName(first, True)
 
     # Catalog rows come first: those of the parent, then, before its stock, those of the style.
     so_far = (Window.unboundedPreceding, Window.currentRow)

@@ -173,7 +173,7 @@ class Reconciliation:
     def reportable(self) -> DataFrame:
         """``ranked``, and where it comes at no cost ``parent_known``, which spares the missing report a join."""
         if self.mode == AS_CODED and reports_by_product(self.layout):
-            return reported_rows(self.sheet, self.layout, self.variants, self.parents, self.keep, self.catalogs)
+            return reported_rows(self.sheet, self.layout, self.variants, self.keep, self.catalogs)
         return self._ranked(stocked=True)
 
     @cached_property

@@ -1,11 +1,13 @@
 """Reports worked out product by product: the rows of the full match, and no stock row sent on after it has met its catalog."""
 
 from datetime import datetime
+from math import inf, isnan, nan
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from restock import Reconciliation
-from restock.operators.products import reports_by_product
+from restock.operators.products import combining, reports_by_product
 from restock.operators.reconcile import missing_report
 from restock.plans.corrections import PublishedReports
 from restock.plans.snapshots import SNAPSHOT, edited_parents, row_changes, stock_periods
@@ -38,6 +40,25 @@ def test_reports_equal_the_full_match(spark):
     assert full.exceptAll(recon.reported).count() == recon.reported.exceptAll(full).count() == 0
 
 
+def test_stock_and_catalog_rows_are_sent_once(spark):
+    plan = _recon(spark).export._jdf.queryExecution().executedPlan().toString()
+    sent = [line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # The catalog is sent by its key, then each table by parent; both uses of the catalog share their exchanges.
+    assert sorted(sent) == ["handle", "handle", "parent_sku", "parent_sku", "parent_sku"]
+
+
+def test_lines_of_a_style_are_combined_before_they_are_sent():
+    one = pa.struct([("qty", pa.float64()), ("row_ord", pa.int64())])
+    schema = pa.schema([("style", pa.string()), ("one", one), ("s", pa.float64()), ("m", pa.float64())])
+    rows = [("A", (2.0, 7), -3.0, None), ("A", (2.0, 9), -1.5, None), ("A", None, nan, None), ("B", None, -inf, 0.0), ("B", None, -2.0, inf), (None, (nan, 1), None, None), (None, (5.0, 2), None, None)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(schema.names, (s, o and dict(zip(("qty", "row_ord"), o)), *n), strict=True)) for s, o, *n in rows], schema)
+    (found,) = combining(["style"], "one", ["s", "m"])(iter([batch]))
+    a, b, none = sorted(found.to_pylist(), key=lambda r: r["style"] or "z")
+    assert (a["one"], isnan(a["s"]), a["m"]) == ({"qty": 2.0, "row_ord": 9}, True, None)
+    assert (b["one"], b["s"], b["m"]) == (None, -2.0, inf)
+    assert isnan(none["one"]["qty"]) and none["s"] is None
+
+
 def test_stock_periods_send_no_export_row_between_tasks(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
