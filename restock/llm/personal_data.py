@@ -11,9 +11,9 @@ above it that touch no strict find are added as "likely".
 
 from __future__ import annotations
 
-import pickle
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from restock.llm.linear import sigmoid
 from restock.llm.spans import Span, found, ordered
 from restock.llm.tasks import mapped
+from restock.plans.workspace import kept
 
 PATTERNS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERNS, "likely")
@@ -86,7 +87,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-FORMAT = 13  # how many of the features tell the format
+FEATURES, FORMAT = 19, 13  # how many there are, and how many of them tell the format
 
 
 def altered(text: str, kind: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
@@ -103,35 +104,24 @@ def altered(text: str, kind: str, start: int, end: int) -> Iterator[tuple[str, i
 
 
 class Trees:
-    """Boosted regression trees of two levels for log-odds."""
+    """Boosted regression trees of two levels for log-odds; each is grown from sums over all examples, wherever these are."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.3):
+    def __init__(self, cuts: list[np.ndarray], sums: Callable[[Trees, tuple | None], np.ndarray], rounds: int = 60, rate: float = 0.3):
         self.trees: list[tuple] = []
-        cuts = [np.unique(np.quantile(c, np.linspace(0.02, 0.98, 25))) for c in x.T]
-        score = np.zeros(len(y))
         for _ in range(rounds):
-            p = sigmoid(score)
-            slope, bend = y - p, p * (1 - p)
-            root = self._cut(x, slope, bend, cuts, np.ones(len(y), bool))
-            side = x[:, root[0]] > root[1]
-            leaves = []
-            for own in (~side, side):
-                column, cut = self._cut(x, slope, bend, cuts, own)
-                low = x[:, column] <= cut
-                leaves.append((column, cut, *(rate * slope[m].sum() / (bend[m].sum() + 1) for m in (own & low, own & ~low))))
-            self.trees.append((*root, *leaves))
-            score += self._one(self.trees[-1], x)
+            root = self._cut(sums(self, None)[0], cuts)[:2]
+            leaves = [self._cut(side, cuts) for side in sums(self, root)]
+            self.trees.append((*root, *((column, at, rate * low, rate * high) for column, at, low, high in leaves)))
 
     @staticmethod
-    def _cut(x: np.ndarray, slope: np.ndarray, bend: np.ndarray, cuts: list, own: np.ndarray) -> tuple[int, float]:
-        """The (column, cut) that gains most among own rows."""
-        best = (-1.0, 0, 0.0)
+    def _cut(side: np.ndarray, cuts: list[np.ndarray]) -> tuple[int, float, float, float]:
+        """The (column, cut) that gains most, with the steps to take below and above it."""
+        best = (-1.0, 0, 0.0, 0.0, 0.0)
         for column, at in enumerate(cuts):
-            place = np.searchsorted(at, x[own, column])
-            g, h = (np.cumsum(np.bincount(place, v[own], len(at) + 1)) for v in (slope, bend))
+            g, h = np.cumsum(side[column, : len(at) + 1], axis=0).T
             gain = g[:-1] ** 2 / (h[:-1] + 1) + (g[-1] - g[:-1]) ** 2 / (h[-1] - h[:-1] + 1)
             k = int(gain.argmax())
-            best = max(best, (float(gain[k]), column, float(at[k])))
+            best = max(best, (float(gain[k]), column, float(at[k]), float(g[k] / (h[k] + 1)), float((g[-1] - g[k]) / (h[-1] - h[k] + 1))))
         return best[1:]
 
     @staticmethod
@@ -141,53 +131,115 @@ class Trees:
         return np.where(x[:, column] <= cut, low, high)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        return sigmoid(sum(self._one(t, x) for t in self.trees))
+        return sigmoid(sum((self._one(t, x) for t in self.trees), np.zeros(len(x))))
 
 
-def fit(texts: list[str], precision: float = 0.99) -> tuple[Trees, float] | None:
-    """Trees and their threshold; None if the texts have too few candidates to learn from.
+SHARES = np.linspace(0.02, 0.98, 25)  # of examples below each cut of a feature
+STEPS = 10_000  # scores are told apart by this many steps for the threshold
+
+
+def loss_sums(x: np.ndarray, y: np.ndarray, n: np.ndarray, cuts: list[np.ndarray], trees: Trees, root: tuple | None) -> np.ndarray:
+    """Slope and bend of the loss of n-fold examples, summed by side of root, feature and place among its cuts.
+
+    Both are rounded to a millionth or so, which makes the sums exact: the same in whatever order and parts they are taken.
+    """
+    p = trees(x)
+    values = (np.rint(v * 2**20) / 2**20 for v in (n * (y - p), n * p * (1 - p)))
+    above = x[:, root[0]] > root[1] if root else np.zeros(len(x), bool)
+    sums = np.zeros((2, len(cuts), len(SHARES) + 1, 2))
+    for column, at in enumerate(cuts):
+        place = np.searchsorted(at, x[:, column]) + above * sums.shape[2]
+        for k, v in enumerate(values):
+            sums[:, column, :, k] = np.bincount(place, v, 2 * sums.shape[2]).reshape(2, -1)
+    return sums
+
+
+def threshold(steps: np.ndarray, right: np.ndarray, n: np.ndarray, precision: float) -> float | None:
+    """The lowest score above which at least the given share of examples is right; one entry per step."""
+    order = np.argsort(-steps)
+    good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.cumsum(n[order]))
+    return float(steps[order][good[-1]] / STEPS) if len(good) else None
+
+
+def examples(text: str) -> Iterator[tuple[bool, tuple[int, ...]]]:
+    """Whether it is right, and its features, of every candidate and every altered form of a strict find."""
+    finds = strict(text)
+    known = {s[1:] for s in finds}
+    for span in candidates(text):
+        yield span in known, tuple(map(int, describe(text, *span)))
+    for find in finds:
+        for form in altered(text, *find):
+            yield True, tuple(map(int, describe(*form)))
+
+
+def train(docs: DataFrame, precision: float = 0.99) -> tuple[Trees, float] | None:
+    """Trees and their threshold, from every text; None if the texts have too few candidates to learn from.
 
     Strict finds and their altered forms are right. Other candidates are wrong,
     but those in the format of a right one are left out, as nobody knows. Two
     texts in three train the trees. On the others the threshold is the lowest
-    score above which at least the given share of candidates is right.
+    score above which at least the given share of candidates is right. Equal
+    examples are counted once for all; tasks sum up what each tree needs of them.
     """
-    rows, others = [], []
-    for k, text in enumerate(texts):
-        finds, spans = strict(text), candidates(text)
-        known = {s[1:] for s in finds}
-        rows += [(k % 3 > 0, describe(text, *span), True) for span in spans if span in known]
-        rows += [(k % 3 > 0, describe(*form), True) for find in finds for form in altered(text, *find)]
-        others += [(k % 3 > 0, describe(text, *span), False) for span in spans if span not in known]
-    formats = {tuple(x[:FORMAT]) for _, x, _ in rows}
-    rows += [row for row in others if tuple(row[1][:FORMAT]) not in formats]
-    if not rows:
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = Counter((own, *e) for own, text in zip(b["learning"].to_pylist(), b["text"].to_pylist(), strict=True) for e in examples(text or ""))
+            columns = [list(c) for c in zip(*found, strict=True)] or [[], [], []]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:2], [pa.bool_()] * 2), pa.array(columns[2], pa.list_(pa.int32())), pa.array(found.values(), pa.int64())], ["learning", "right", "x", "n"])
+
+    texts = docs.select((F.pmod(F.xxhash64("doc_id", "text"), F.lit(3)) > 0).alias("learning"), "text")
+    rows = mapped(texts, describe_all, "learning boolean, right boolean, x array<int>, n long").groupBy("learning", "right", "x").agg(F.sum("n").alias("n"))
+    rows = kept(rows, "candidates").withColumn("format", F.slice("x", 1, FORMAT))
+    unknown = rows.where("NOT right").join(rows.where("right").select("format").distinct(), "format", "left_anti")
+    rows = kept(rows.where("right").unionByName(unknown).drop("format"), "examples")
+
+    own = rows.where("learning")
+    seen = rows.agg(*(F.coalesce(F.sum(F.when(F.expr(c), F.col("n"))), F.lit(0)) for c in ("learning", "NOT learning", "learning AND right"))).first()
+    if min(seen) < 20:
+        return None
+    shares = F.array(*map(F.lit, SHARES.tolist()))
+    cuts = [np.unique(c) for c in own.agg(*(F.percentile(F.col("x")[i], shares, F.col("n")).alias(f"_{i}") for i in range(FEATURES))).first()]
+
+    def arrays(b: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return b["x"].flatten().to_numpy().reshape(-1, FEATURES), b["right"].to_numpy(zero_copy_only=False).astype(float), b["n"].to_numpy()
+
+    def sums(trees: Trees, root: tuple | None) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(loss_sums(*arrays(b), cuts, trees, root) for b in batches)
+            if isinstance(total, np.ndarray):
+                yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+        found = own.mapInArrow(add, "sums binary").collect()  # a few kilobytes per task
+        return sum(np.frombuffer(r.sums) for r in found).reshape(2, FEATURES, len(SHARES) + 1, 2)
+
+    trees = Trees(cuts, sums)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x, right, n = arrays(b)
+            yield pa.RecordBatch.from_pydict({"step": np.floor(trees(x) * STEPS).astype(np.int64), "right": (right * n).astype(np.int64), "n": n})
+
+    scored = rows.where("NOT learning").mapInArrow(score, "step long, right long, n long").groupBy("step").agg(F.sum("right"), F.sum("n"))
+    least = threshold(*np.array(scored.collect()).T, precision)  # at most a row per step
+    return None if least is None else (trees, least)
+
+
+def fit(texts: list[str], precision: float = 0.99) -> tuple[Trees, float] | None:
+    """``train`` for a few texts at hand, without Spark."""
+    found = [(k % 3 > 0, *e) for k, text in enumerate(texts) for e in examples(text)]
+    formats = {x[:FORMAT] for _, right, x in found if right}
+    found = [e for e in found if e[1] or e[2][:FORMAT] not in formats]
+    if not found:
         return None
-    learning, x, y = (np.array(c) for c in zip(*rows, strict=True))
-    x = x.astype(float)
+    learning, y, x = (np.array(c) for c in zip(*found, strict=True))
     if min(learning.sum(), (~learning).sum(), y[learning].sum()) < 20:
         return None
-    trees = Trees(x[learning], y[learning].astype(float))
-    p, right = trees(x[~learning]), y[~learning]
-    order = np.argsort(-p, kind="stable")
-    share = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
-    last = np.append(p[order][1:] < p[order][:-1], True)  # scores that tie pass or fail together
-    good = np.flatnonzero((share >= precision) & last)
-    return (trees, float(p[order][good[-1]])) if len(good) else None
-
-
-def train(docs: DataFrame, at_most: int = 8_000) -> tuple[Trees, float] | None:
-    """fit() in one task, on the at_most texts whose ids have the smallest hashes."""
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [t or "" for b in batches for t in b["text"].to_pylist()]
-        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(texts))]})
-
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = F.broadcast(docs.select("doc_id").orderBy(*order).limit(at_most))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
-    sample = texts.orderBy(*order, F.xxhash64("text")).limit(at_most)  # once more, as ids may repeat
-    learnt = mapped(sample.select("text").coalesce(1), learn, "model binary").first()
-    return pickle.loads(learnt.model) if learnt else None
+    cuts = [np.unique(np.quantile(c, SHARES)) for c in x[learning].T]
+    trees = Trees(cuts, partial(loss_sums, x[learning], y[learning].astype(float), np.ones(learning.sum()), cuts))
+    steps, place = np.unique(np.floor(trees(x[~learning]) * STEPS), return_inverse=True)
+    least = threshold(steps, np.bincount(place, y[~learning]), np.bincount(place), precision)
+    return None if least is None else (trees, least)
 
 
 def personal_data_in(text: str, model: tuple[Trees, float] | None) -> list[Span]:

@@ -139,6 +139,15 @@ def test_national_and_mistyped_forms_are_found():
         assert personal_data.personal_data_in(text, model) == [("likely", 5, 5 + len(hidden))], text
 
 
+def test_every_text_teaches(documents):
+    # Made-up numbers, in so few texts that a part of the table would not teach their formats.
+    texts = [f"call +1 ({k + 200}) 555-0{k + 100} by 2024-05-11, order {k + 1000000} then" for k in range(40)]
+    trees, least = personal_data.train(documents([(k, texts[k // 1500] if k % 1500 == 0 else "nothing to see") for k in range(60_000)]))
+    for hidden in ("(212) 555-0123", "212-555-0123"):
+        text = f"call {hidden} by 2024-05-11, order 1234567 then"
+        assert personal_data.personal_data_in(text, (trees, least)) == [("likely", 5, 5 + len(hidden))]
+
+
 def test_null_empty_and_long_texts_have_rows(documents):
     rows = documents([(1, None), (2, ""), (None, "a@b.example " * 20_000)])
     for found in (secrets.find_secrets(rows), personal_data.find_personal_data(rows, personal_data.train(rows))):
