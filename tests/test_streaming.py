@@ -30,6 +30,21 @@ def _feed(spark, source, rows):
     spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(source)
 
 
+def test_refresh_leaves_no_sent_rows_on_disk(spark):
+    def sent() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for i in range(files.size()) if (n := files.apply(i).getName()).startswith("shuffle_")}
+
+    base = fresh_path(spark, "stream-test")
+    catalog = catalog_table(catalog_frame(spark))
+    _feed(spark, f"{base}/source", _snapshot_rows(1, STOCK))
+    before = sent()
+    schema = spark.createDataFrame([], SCHEMA).schema
+    start_refresh(spark, f"{base}/source", schema, lambda: catalog, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert not sent() - before
+    assert snapshot_audit(spark, f"{base}/out").count() == 1
+
+
 def test_refresh_with_late_rows_and_restarts(spark):
     base = fresh_path(spark, "stream-test")
     source, out, checkpoint = f"{base}/source", f"{base}/out", f"{base}/checkpoint"
