@@ -75,6 +75,23 @@ def test_refresh_with_late_rows_and_restarts(spark):
     assert missing_set(missing_1) == MISSING
 
 
+def test_many_lines_are_refreshed_in_turns(spark, monkeypatch):
+    from restock.streaming import refresh
+
+    monkeypatch.setattr(refresh, "TURN_LINES", 0)
+    base = fresh_path(spark, "stream-turns")
+    catalog = catalog_table(catalog_frame(spark))
+    _feed(spark, f"{base}/source", _snapshot_rows(1, STOCK) + _snapshot_rows(2, STOCK))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    start_refresh(spark, f"{base}/source", schema, lambda: catalog, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    for snapshot in (1, 2):
+        export, missing = (snapshot_outputs(spark, f"{base}/out", name).where(F.col("snapshot_id") == snapshot) for name in ("export", "missing"))
+        assert export_set(export) == EXPORT and missing_set(missing) == MISSING
+    # Both snapshots' rows share the batch's files, where equal rows take little space.
+    stored = spark.read.parquet(f"{base}/out/export/batch_id=0")
+    assert {r[0] for r in stored.select("snapshot_id").distinct().collect()} == {1, 2}
+
+
 def test_snapshot_result_equals_batch_result(spark):
     from restock.plans.snapshots import snapshot_reconciliation
 
