@@ -1,6 +1,8 @@
 """The streaming refresh: arrival order, late rows, restarts and replays."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def _feed(spark, source, rows):
     spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(source)
 
 
-def test_refresh_leaves_no_sent_rows_on_disk(spark):
+def test_refresh_leaves_no_sent_or_staged_rows_on_disk(spark):
     def sent() -> set[str]:
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
         return {n for i in range(files.size()) if (n := files.apply(i).getName()).startswith("shuffle_")}
@@ -42,6 +44,7 @@ def test_refresh_leaves_no_sent_rows_on_disk(spark):
     schema = spark.createDataFrame([], SCHEMA).schema
     start_refresh(spark, f"{base}/source", schema, lambda: catalog, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     assert not sent() - before
+    assert not list(Path(urlparse(f"{base}/out/staging").path).iterdir())
     assert snapshot_audit(spark, f"{base}/out").count() == 1
 
 
