@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from restock.operators.order import with_position
+from restock.operators.order import sorted_slices, with_position
 
 
 def test_positions_match_a_sort(spark):
@@ -20,3 +20,11 @@ def test_positions_match_a_sort(spark):
 def test_positions_of_empty_frame(spark):
     df = spark.createDataFrame([], "qty int, sku string")
     assert with_position(df, [F.col("sku")]).count() == 0
+
+
+def test_columns_that_only_the_order_needs_are_not_stored(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2)], "file string, qty int")
+    slices = sorted_slices(df, [F.col("file")], helpers=["file"])
+    assert slices.columns == ["qty", "_row_id", "_part"]
+    ranked = with_position(df, [F.col("file")], helpers=["file"])
+    assert {tuple(r) for r in ranked.select("qty", "position").collect()} == {(2, 1), (1, 2)}
